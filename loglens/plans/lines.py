@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.constants import PATTERN
+from loglens.operators import approx as A
+from loglens.operators import multiline as M
 from loglens.operators import parse as P
 from loglens.operators import quality as Q
 from loglens.operators import reports as R
@@ -81,3 +83,23 @@ def error_intervals_latest_first(spark: SparkSession, root: str, pattern: str =
 def top_error_intervals(spark: SparkSession, root: str, k: int = 10, pattern: str = PATTERN) -> DataFrame:
     """The ``k`` seconds with the most matching ERROR lines."""
     return R.top_error_intervals(R.error_intervals(log_lines(spark, root), pattern), k)
+
+
+def assemble_multiline_events(spark: SparkSession, root: str) -> DataFrame:
+    """One row per logging call, stack-trace and other continuation lines joined in."""
+    return M.assemble_events(log_lines(spark, root))
+
+
+def approx_distinct_threads_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct threads per level."""
+    return A.approx_distinct_threads(log_lines(spark, root))
+
+
+def approx_message_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile message length per level."""
+    return A.approx_length_quantiles(log_lines(spark, root))
+
+
+def approx_top_error_intervals(spark: SparkSession, root: str, k: int = 10, pattern: str = PATTERN) -> DataFrame:
+    """Estimated top ``k`` seconds by matching ERROR lines, from a bounded sketch."""
+    return A.approx_top_error_intervals(log_lines(spark, root), k, pattern)
