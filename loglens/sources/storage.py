@@ -40,7 +40,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return join_path(shared_dir(spark), "loglens", job, uuid.uuid4().hex)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -48,24 +48,24 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     fs.mkdirs(jpath)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a finished folder into place; raises if the target appeared meanwhile."""
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
+    fs, jsrc = filesystem(spark, src)
+    _, jdst = filesystem(spark, dst)
     make_dirs(spark, join_path(dst, ".."))
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not move {src} to {dst}")
@@ -73,5 +73,5 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never an input or a user's path)."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     fs.delete(jpath, True)
