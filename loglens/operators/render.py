@@ -36,7 +36,12 @@ def events_as_lines(events: DataFrame) -> DataFrame:
         etype,
     )
     thread = F.concat(F.lit("w-"), (uid % 8).cast("string"))
-    return events.select(eid.alias("event_id"), render_line(time, thread, level, F.lit("app.Events"), message).alias("value"))
+    return events.select(
+        eid.alias("event_id"),
+        render_line(time, thread, level, F.lit("app.Events"), message, null_message_as_empty=False).alias(
+            "value"
+        ),
+    )
 
 
 def render_records(records: DataFrame) -> DataFrame:
