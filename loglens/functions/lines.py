@@ -30,9 +30,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def without_final_cr(value: Column | str = "value") -> Column:
+    """The line without one final carriage return.
+
+    Tested with ``endswith`` and cut with ``substr`` on Spark's own string
+    type, which is several times cheaper than a regular expression.
+    """
+    v = _col(value)
+    return F.when(v.endswith("\r"), F.substr(v, F.lit(1), F.char_length(v) - 1)).otherwise(v)
+
+
 def clean_line(value: Column | str = "value") -> Column:
     """The line without one final carriage return and then without trailing spaces."""
-    return F.rtrim(F.regexp_replace(_col(value), r"\r\z", ""))
+    return F.rtrim(without_final_cr(value))
 
 
 def head_tokens(line: Column) -> Column:

@@ -57,7 +57,7 @@ def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 
     line = L.clean_line(F.col("value"))
     tok = L.head_tokens(line)
-    text_line = F.regexp_replace(F.col("value"), r"\r\z", "")
+    text_line = L.without_final_cr(F.col("value"))
     is_header = F.col("line_no") == F.col("event_start")
     return (
         placed.groupBy("source", "event_start")
