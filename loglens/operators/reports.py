@@ -120,6 +120,51 @@ def reports_from_summary(summary: DataFrame, level: str = "ERROR") -> dict[str,
     }
 
 
+def stacked_from_summary(summary: DataFrame, level: str = "ERROR") -> DataFrame:
+    """The four reports stacked as ``report, level, bucket, n, max_length``, in one pass.
+
+    A rollup over the summary yields per-level rows (line counts and longest
+    matching message) and per-level-and-second rows (matching counts, whose
+    ``level`` slice is the error report) in a single aggregate, so the input is
+    scanned once; a union of four roll-ups would scan it four times, since each
+    branch gets its own filters pushed into the scan.
+    """
+    hit = F.col("matched") & F.col("bucket").isNotNull()
+    rolled = (
+        summary.rollup("level", "bucket")
+        .agg(
+            F.sum("n").cast("long").alias("n_all"),
+            F.sum(F.when(hit, F.col("n"))).cast("long").alias("n_hit"),
+            F.max(F.when(F.col("matched"), F.col("max_length"))).alias("longest"),
+            F.grouping_id().alias("gid"),
+        )
+        .where(F.col("gid") < 3)
+    )
+    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("long")
+
+    def row(report, lv, bucket, n, longest):
+        return F.struct(
+            F.lit(report).alias("report"), lv.alias("level"), bucket.alias("bucket"), n.alias("n"),
+            longest.alias("max_length"),
+        )
+
+    per_level = F.col("gid") == 1
+    per_second = (F.col("gid") == 0) & F.col("bucket").isNotNull() & (F.col("n_hit") > 0)
+    candidates = F.array(
+        F.when(per_level, row("level_counts", F.col("level"), null_s, F.col("n_all"), null_l)),
+        F.when(
+            per_level & F.col("longest").isNotNull(),
+            row("max_message_length", F.col("level"), null_s, null_l, F.col("longest")),
+        ),
+        F.when(per_second, row("level_distribution", F.col("level"), F.col("bucket"), F.col("n_hit"), null_l)),
+        F.when(
+            per_second & (F.col("level") == F.lit(level)),
+            row("error_intervals", null_s, F.col("bucket"), F.col("n_hit"), null_l),
+        ),
+    )
+    return rolled.select(F.explode(F.filter(candidates, lambda x: x.isNotNull())).alias("r")).select("r.*")
+
+
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     """Stack the four reports as ``report, level, bucket, n, max_length``."""
     null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("long")

@@ -27,4 +27,4 @@ def events_top_error_intervals(spark: SparkSession, root: str) -> DataFrame:
 def events_all_reports(spark: SparkSession, root: str) -> DataFrame:
     """The four reports over the rendered events log, stacked, from one scan."""
     lines = events_log_lines(spark, root)
-    return R.stack_reports(R.reports_from_summary(R.line_summary(lines)))
+    return R.stacked_from_summary(R.line_summary(lines))

@@ -25,4 +25,4 @@ def render_log_records(spark: SparkSession, root: str, output: str | None = None
 def log_records_reports(spark: SparkSession, root: str) -> DataFrame:
     """The four reports over the records rendered as lines, stacked as ``run_reports`` returns them."""
     lines = split_into_lines(render_records(read_table(spark, root, "log_records")))
-    return R.stack_reports(R.reports_from_summary(R.line_summary(lines)))
+    return R.stacked_from_summary(R.line_summary(lines))

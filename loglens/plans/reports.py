@@ -142,5 +142,4 @@ def run_reports(
 
 def stacked_reports(lines: DataFrame, pattern: str = PATTERN) -> DataFrame:
     """The four reports stacked, without writing anything."""
-    summary = R.line_summary(lines, pattern)
-    return R.stack_reports(R.reports_from_summary(summary))
+    return R.stacked_from_summary(R.line_summary(lines, pattern))
