@@ -132,3 +132,15 @@ def test_render_log_records_writes_daily_folders(spark, scratch_dir):
     newlines = rendered.select(F.sum(F.size(F.split("value", "\n")))).first()[0]
     assert written == newlines
     assert rendered.count() == rendered.select("record_id").distinct().count()
+
+
+def test_records_reports_equal_separate_reports(spark):
+    stacked = records.log_records_reports(spark, table_dir("odd"))
+    from loglens.operators.render import render_records, split_into_lines
+
+    recs = spark.read.parquet(os.path.join(table_dir("odd"), "log_records.parquet"))
+    lines = split_into_lines(render_records(recs))
+    separate = R.stack_reports(R.reports_from_summary(R.line_summary(lines)))
+    assert normalize(stacked.collect()) == normalize(separate.collect())
+    counts = {r.level: r.n for r in stacked.collect() if r.report == "level_counts"}
+    assert sum(counts.values()) == P.accepted_lines(lines).count()

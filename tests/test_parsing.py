@@ -13,6 +13,8 @@ from loglens.operators.ranking import by_count_keys, by_key_keys, global_rank, l
 HIT = "ae0bf1cg2A5fZ9w"  # five units: matches the default pattern
 NEAR = "ae0bf1cg2A5f"  # four units: does not
 
+# A made-up log for the tests, covering rounding, carrying, hits outside the
+# message, near misses and a line without a logger.
 CORE_LOG = [
     f"09:15:04.499 [w-1] ERROR app.Db - {HIT}",
     f"09:15:04.500 [w-1] ERROR app.Db - ######{HIT}####",
