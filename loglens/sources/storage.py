@@ -70,8 +70,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not move {src} to {dst}")
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never an input or a user's path)."""
-    fs, jpath = filesystem(spark, path)
-    fs.delete(jpath, True)
