@@ -1,7 +1,7 @@
 """Fixed values shared by the log jobs.
 
-These are the settings the original log tools ship with; reports and the
-generator must use the same values to give the same answers.
+Reports and the generator share these values, so that generated logs and
+the reports over them agree.
 """
 
 # Default search pattern: five to fifteen three-character units, each either

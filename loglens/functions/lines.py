@@ -1,6 +1,6 @@
 """Column expressions over a raw log line.
 
-A line is parsed the way the original report jobs parse it: one final
+A line is parsed by position, as the log reports define it: one final
 carriage return and the trailing spaces are dropped, the rest is split on
 single spaces, token 1 is the time of day, token 3 the level and the last
 token the "message". Everything here is a built-in Spark expression, so it

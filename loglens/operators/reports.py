@@ -44,7 +44,7 @@ def level_distribution(lines: DataFrame, pattern: str = PATTERN) -> DataFrame:
 def error_intervals(lines: DataFrame, pattern: str = PATTERN, level: str = "ERROR") -> DataFrame:
     """Matching lines of one level per one-second bucket: ``bucket, n`` (unordered).
 
-    The cheap level test runs before the regex, as the original job did.
+    The cheap level test runs before the regex.
     """
     errors = filter_level(accepted_lines(lines), level)
     bucketed = with_time_bucket(errors).where(F.col("bucket").isNotNull())
