@@ -48,6 +48,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     offsets are computed from is the one the positions are read from.
     """
     mid = "_rank_mid"
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("global_rank needs a checkpoint folder: set spark.checkpoint.dir")
+        context.setCheckpointDir(configured)
     ranked = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col(mid), _ROW_BITS)
     offsets = (
