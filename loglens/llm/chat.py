@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.staging import running_totals, staged
-from loglens.llm.tokens import WordTokenizer
+from loglens.llm.tokens import word_tokenizer
 
 _MARK = r"(/?(?:INST|ROLE)\]|/?s>|\|endoftext\|>)"
 _PLAIN, _ESCAPED = re.compile(r"([\[<])(\\*)" + _MARK), re.compile(r"([\[<])\\(\\*)" + _MARK)
@@ -103,7 +103,7 @@ def prefix_tree(conversations: DataFrame, tokenizer: str) -> tuple[DataFrame, Da
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
             out = []
             for role, text in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist()):
@@ -121,7 +121,7 @@ def prefix_tree(conversations: DataFrame, tokenizer: str) -> tuple[DataFrame, Da
         encode,
         "rank bigint, depth bigint, node string, input_ids binary, length bigint, loss_start bigint, loss_end bigint",
     )
-    nodes = running_totals(nodes, [F.col("rank"), F.col("depth")], {"start": "length"}, "chat")
+    nodes = running_totals(staged(nodes, "chat"), [F.col("rank"), F.col("depth")], {"start": "length"}, "chat")
 
     above = paths.select("rank", F.posexplode("shared").alias("depth", "node"))
     above = above.join(nodes.select("node", "start", "length"), "node").groupBy("rank")

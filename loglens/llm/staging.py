@@ -32,6 +32,11 @@ def sent_if_small(df: DataFrame, most: int) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table whose rows stand for much work out to as many tasks as a shuffle has."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def without(docs: DataFrame, ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     """The documents whose doc_id is not in ``ids``; those without an id stay."""
     ids = staged(ids.select("doc_id").where("doc_id is not null").distinct(), "left_out")

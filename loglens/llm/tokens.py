@@ -32,7 +32,7 @@ from pyspark.taskcontext import TaskContext
 
 from loglens.llm import files
 from loglens.llm.rans import Decoder, Table, encode
-from loglens.llm.staging import running_totals
+from loglens.llm.staging import running_totals, spread, staged
 from loglens.sources.storage import join_path
 
 _INDEX = "part int, block int, path string, offset bigint, length bigint, documents bigint, tokens bigint"
@@ -100,6 +100,12 @@ class WordTokenizer:
         return self._line.join(lines)
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def _file_bytes(docs: list[tuple[int | None, bytes]]) -> tuple[list[bytes], list[tuple[int, int]]]:
     """The parts of one file (its table, then its blocks), and each block's documents and tokens."""
     ids = np.frombuffer(b"".join(d[1] for d in docs), "<u4")
@@ -138,7 +144,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
 
     ``tokenizer`` is the file of a byte-level BPE tokenizer, at the same place on every machine.
     ``end_id`` follows each document. A null text is empty; null ids come first; rows with equal ids are all written,
-    ordered by text. Other columns are ignored. An empty table gives an index
+    ordered by their texts' hashes. Other columns are ignored. An empty table gives an index
     without rows.
 
     Each task sorts and encodes one range of ids and keeps one file's tokens in
@@ -149,7 +155,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordTokenizer(tokenizer), TaskContext.get().partitionId()
+        encoder, part = word_tokenizer(tokenizer), TaskContext.get().partitionId()
         held: list[tuple[int | None, bytes]] = []
         size, done = 0, 0
 
@@ -179,8 +185,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
         if held:
             yield flush()
 
-    ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).orderBy("doc_id", "text")
-    blocks = ordered.mapInArrow(run, _INDEX)
+    ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    ordered = ordered.orderBy("doc_id", F.xxhash64("text"))
+    blocks = staged(ordered.mapInArrow(run, _INDEX), "tokens")
     placed = running_totals(blocks, [F.col("part"), F.col("block")], {"first_token": "tokens"}, "tokens")
     placed.write.parquet(join_path(path, "index"))
 
@@ -207,8 +214,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 file.seek(row["offset"])
                 yield from _decoded(decoder, file.read(row["length"]), row["first_token"])
 
-    blocks = index.select("path", "offset", "length", "first_token").repartition("path")
-    return blocks.sortWithinPartitions("path", "offset").mapInArrow(
+    blocks = index.select("path", "offset", "length", "first_token")
+    return spread(blocks, "path").sortWithinPartitions("path", "offset").mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )
 

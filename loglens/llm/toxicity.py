@@ -12,6 +12,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,12 @@ class _Words(dict):
         return kind
 
 
+@lru_cache(maxsize=1)
+def _known_words(lexicon: tuple[str, ...]) -> _Words:
+    """The words of this process, so that later tasks know those of earlier ones."""
+    return _Words(LexiconAutomaton(lexicon))
+
+
 def _quoted(words: list[str], at: int, window: int) -> bool:
     """Whether quotation marks open before word ``at`` and close behind it, within ``window`` words."""
     before = next((w for w in reversed(words[max(0, at - window) : at + 1]) if w.startswith(_OPENING)), None)
@@ -173,7 +180,7 @@ def _text_features(lexicon: Sequence[str], window: int) -> Column:
     """The features of the column ``text``."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _Words(LexiconAutomaton(lexicon))
+        known = _known_words(tuple(lexicon))
         for texts in batches:
             yield pa.array([features(t.as_py(), known, window) for t in texts], pa.list_(pa.float64()))
 

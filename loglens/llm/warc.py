@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import files
-from loglens.llm.staging import sent_if_small, staged
+from loglens.llm.staging import sent_if_small, spread, staged
 from loglens.sources.storage import join_path
 
 _END = b"\r\n\r\n"
@@ -215,7 +215,7 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = 1 << 20) -> D
             yield _batch(rows)
 
     index = spark.read.parquet(join_path(path, "index"))
-    return index.repartition("path", "offset").mapInArrow(run, _CHUNK_COLUMNS)
+    return spread(index, "path", "offset").mapInArrow(run, _CHUNK_COLUMNS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
