@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from loglens.llm.staging import sent_if_small, staged
 from loglens.sources.storage import is_directory, join_path
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Each partition has a store of its own, which would reserve megabytes before it holds anything.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _SMALL = 1_000_000  # rows of one 64-bit number that may be sent to every task
 
 
@@ -65,8 +70,9 @@ def update_ledger(spark: SparkSession, corpus: str, ledger: str, digest: Callabl
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(join_path(ledger, "changes", f"batch={number}"))
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STORE}
+    for name, value in _STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("update")
@@ -76,7 +82,8 @@ def update_ledger(spark: SparkSession, corpus: str, ledger: str, digest: Callabl
             .start()
         )
     finally:
-        spark.conf.set(_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
 
 
