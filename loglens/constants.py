@@ -23,10 +23,9 @@ DEFAULT_FREQUENCY = 0.05
 DEFAULT_MAX_COUNT = 0
 DEFAULT_DURATION_MINUTES = 0
 
-# Thread and logger names written on generated records: the simulator logs
-# through its application object's logger from a pooled worker thread.
-GENERATOR_THREAD = "scala-execution-context-global"
-GENERATOR_LOGGER = "GenerateLogData$"
+# Thread and logger names written on generated records.
+GENERATOR_THREAD = "generator"
+GENERATOR_LOGGER = "loglens.Generator"
 
 # Line layouts: the clock time, thread, padded level, optional logger, message.
 WITH_LOGGER = "with_logger"

@@ -67,6 +67,17 @@ def last_token_of(line: Column, tokens: Column) -> Column:
     return F.when(is_accepted(tokens), F.substring_index(line, " ", -1))
 
 
+def _rounded_digits(digits: Column, round_up: Column) -> Column:
+    """A number of any length without leading zeros, plus one if rounded up."""
+    plain = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
+    # The last digit that is not 9 grows by one, and the nines behind it turn to zeros.
+    kept = F.regexp_replace(plain, r"9+\z", "")
+    last = F.when(kept == "", F.lit(1)).otherwise(F.right(kept, F.lit(1)).try_cast("int") + 1)
+    head = F.substr(kept, F.lit(1), F.greatest(F.char_length(kept) - 1, F.lit(0)))
+    zeros = F.repeat(F.lit("0"), F.char_length(plain) - F.char_length(kept))
+    return F.when(round_up, F.concat(head, last.cast("string"), zeros)).otherwise(plain)
+
+
 def time_bucket(log_time: Column | str) -> Column:
     """The one-second bucket of a time of day, or null when it has none.
 
@@ -79,12 +90,9 @@ def time_bucket(log_time: Column | str) -> Column:
     whole = F.substring_index(seconds, ".", 1)
     fraction = F.when(seconds.contains("."), F.substring_index(seconds, ".", -1))
     round_up = F.coalesce(F.substring(fraction, 1, 1) >= F.lit("5"), F.lit(False))
-    rounded = F.try_add(
-        whole.try_cast("decimal(38,0)"), F.when(round_up, F.lit(1)).otherwise(F.lit(0))
-    )
-    bucket = F.concat(
-        F.get(parts, 0), F.lit(":"), F.get(parts, 1), F.lit(":"), rounded.cast("string")
-    )
+    short = F.try_add(whole.try_cast("int"), F.when(round_up, F.lit(1)).otherwise(F.lit(0))).cast("string")
+    rounded = F.when(F.char_length(whole) < 10, short).otherwise(_rounded_digits(whole, round_up))
+    bucket = F.concat(F.get(parts, 0), F.lit(":"), F.get(parts, 1), F.lit(":"), rounded)
     return F.when(seconds.rlike(_SECONDS_REGEX), bucket)
 
 

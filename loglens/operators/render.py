@@ -23,7 +23,7 @@ def events_as_lines(events: DataFrame) -> DataFrame:
     """
     ts, uid, eid, etype = F.col("ts"), F.col("user_id"), F.col("event_id"), F.col("event_type")
     time = F.concat(
-        F.lit("12:0"), (F.minute(ts) % 2).cast("string"), F.date_format(ts, ":ss.SSS")
+        F.lit("12:0"), (F.minute(ts) % 2).cast("string"), F.substring(clock_time(ts), 6, 7)
     )
     level = F.lit("INFO")
     for name, lv in reversed(list(EVENT_LEVELS.items())):

@@ -51,6 +51,17 @@ def error_intervals(lines: DataFrame, pattern: str = PATTERN, level: str = "ERRO
     return filter_pattern(bucketed, pattern).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
 
 
+def error_intervals_of_rendered(lines: DataFrame, pattern: str = PATTERN, level: str = "ERROR") -> DataFrame:
+    """The same as ``error_intervals``, for lines that are computed rather than read.
+
+    The tests are counted instead of filtered on, since a filter would be pushed below the
+    rendering and compute each line once more for every condition.
+    """
+    bucketed = with_time_bucket(accepted_lines(lines))
+    hit = (F.col("level") == level) & L.matches(F.col("value"), pattern) & F.col("bucket").isNotNull()
+    return bucketed.groupBy("bucket").agg(F.count_if(hit).alias("n")).where("n > 0")
+
+
 def max_message_length(lines: DataFrame, pattern: str = PATTERN) -> DataFrame:
     """Greatest message length per level among matching lines: ``level, max_length``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.constants import PATTERN
 from loglens.operators import breakdowns as B
+from loglens.operators import messages as M
 from loglens.operators import quality as Q
 from loglens.sources.tables import read_table
 
@@ -43,3 +44,18 @@ def log_file_registry_gaps(spark: SparkSession, root: str) -> DataFrame:
 def file_layout_check(spark: SparkSession, root: str) -> DataFrame:
     """Registered files whose lines use another layout than the registration states."""
     return Q.layout_check(read_table(spark, root, "log_lines"), read_table(spark, root, "log_files"))
+
+
+def layout_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines in the regular layout with their thread, logger and message."""
+    return M.layout_lines(read_table(spark, root, "log_lines"))
+
+
+def recurring_error_messages(spark: SparkSession, root: str, min_lines: int = 2) -> DataFrame:
+    """Kinds of ERROR messages that recur, with how often, where and when."""
+    return M.recurring_error_messages(read_table(spark, root, "log_lines"), min_lines)
+
+
+def fit_generator_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Generator settings that resemble the log of each host."""
+    return M.generator_profile(read_table(spark, root, "log_lines"))

@@ -21,7 +21,7 @@ def events_log_lines(spark: SparkSession, root: str) -> DataFrame:
 def events_top_error_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Seconds of the rendered events log ranked by matching ERROR lines."""
     lines = events_log_lines(spark, root)
-    return R.rank_error_intervals(R.error_intervals(lines))
+    return R.rank_error_intervals(R.error_intervals_of_rendered(lines))
 
 
 def events_all_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """Keeping a per-day level count table current as log files are registered.
 
-Each run takes the registrations that arrived since the previous run,
-recomputes the counts of every day they touch and replaces exactly those
-days in the table (dynamic partition overwrite). Progress is a small
-append-only log of arrival high-water marks, written only after the counts,
-so a run that stops part-way is simply repeated: replacing a day twice gives
-the same rows, and no registration is skipped.
-
-Lines are first reduced to counts per source and level, then joined to the
-one-row-per-source registry, so the join never sees individual lines.
+Each run builds a new snapshot of the table: the rows of untouched days as they were,
+and fresh counts of the days that new registrations touch. A snapshot also holds the
+registrations it has handled. It counts only once its marker is written, as the
+last step, so a run that stops part-way leaves the table as it was and is simply repeated.
+
+Only lines of sources that belong to touched days are parsed.
 """
 
 from __future__ import annotations
@@ -17,86 +14,82 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loglens.operators.parse import accepted_lines
-from loglens.sources.storage import join_path, path_exists, run_folder
+from loglens.sources.storage import filesystem, join_path, make_dirs, path_exists, run_folder
 from loglens.sources.tables import read_table
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("level", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("log_date", T.DateType()),
-    ]
-)
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("run_at", T.TimestampNTZType()), T.StructField("high_water", T.TimestampNTZType())]
-)
-
-
-def _progress(spark: SparkSession, table: str) -> datetime | None:
-    """The arrival time up to which registrations are handled; None before the first run."""
-    path = join_path(table, "_progress")
-    if not path_exists(spark, path):
+_COUNTS = "log_date date, level string, n bigint"
+_HANDLED = "source string, log_date date, arrived_at timestamp_ntz"
+
+
+def _snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the published snapshots, ascending."""
+    fs, path = filesystem(spark, join_path(table, "published"))
+    return sorted(int(f.getPath().getName()) for f in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def _read(spark: SparkSession, table: str, part: str, schema: str) -> DataFrame:
+    published = _snapshots(spark, table)
+    if not published:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(join_path(table, f"snapshot-{published[-1]}", part))
+
+
+def _days(registrations: DataFrame) -> DataFrame:
+    """A source's day is the smallest log_date among its registrations."""
+    return registrations.groupBy("source").agg(F.min("log_date").alias("log_date"))
+
+
+def write_snapshot(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, table: str, until: datetime | None = None
+) -> int | None:
+    """Write the next snapshot without publishing it; return its number, or None if no registration is new.
+
+    Registrations that arrived after ``until`` are left for a later run; those without an arrival time
+    count as arrived.
+    """
+    now = files.select("source", "log_date", "arrived_at").distinct()
+    if until is not None:
+        now = now.where(F.col("arrived_at").isNull() | (F.col("arrived_at") <= F.lit(until)))
+    handled = _read(spark, table, "handled", _HANDLED)
+    new = now.exceptAll(handled)
+    if new.isEmpty():
         return None
-    row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).agg(F.max("high_water")).first()
-    return row[0] if row is not None else None
+
+    registered = handled.unionByName(new)
+    sources = new.select("source").distinct()
+    day = _days(registered)
+    touched = day.unionByName(_days(handled)).join(sources, "source", "left_semi").select("log_date").distinct()
+    to_count = day.join(touched, "log_date", "left_semi")
+    own_lines = lines.join(to_count.select("source"), "source", "left_semi")
+    per_source = accepted_lines(own_lines).groupBy("source", "level").agg(F.count(F.lit(1)).alias("n"))
+    fresh = per_source.join(to_count, "source").groupBy("log_date", "level").agg(F.sum("n").alias("n"))
+    kept = _read(spark, table, "counts", _COUNTS).join(touched, "log_date", "left_anti")
+
+    number = max(_snapshots(spark, table), default=0) + 1
+    while path_exists(spark, join_path(table, f"snapshot-{number}")):
+        number += 1  # left by a run that stopped
+    path = join_path(table, f"snapshot-{number}")
+    kept.select("log_date", "level", "n").unionByName(fresh).write.parquet(join_path(path, "counts"))
+    registered.write.parquet(join_path(path, "handled"))
+    return number
 
 
 def refresh_once(
     spark: SparkSession, lines: DataFrame, files: DataFrame, table: str, until: datetime | None = None
 ) -> bool:
-    """Handle registrations that arrived after the last run and up to ``until``.
-
-    Returns False when there was nothing new to handle. Registrations without
-    an arrival time count as arrived at the first run.
-    """
-    previous = _progress(spark, table)
-    arrived = F.col("arrived_at")
-    seen_before = F.lit(False) if previous is None else (arrived.isNull() | (arrived <= F.lit(previous)))
-    up_to_now = F.lit(True) if until is None else (arrived.isNull() | (arrived <= F.lit(until)))
-    registered = files.where(up_to_now)
-    new = registered.where(~seen_before)
-    high_water = registered.agg(F.max("arrived_at")).first()[0]
-    if new.limit(1).count() == 0:
+    """Handle registrations that no run has handled; return False when there is none."""
+    number = write_snapshot(spark, lines, files, table, until)
+    if number is None:
         return False
-
-    # A source's day is the smallest log_date among its registrations so far.
-    source_day = registered.groupBy("source").agg(F.min("log_date").alias("log_date"))
-    earlier_day = files.where(seen_before).groupBy("source").agg(F.min("log_date").alias("log_date"))
-    new_sources = new.select("source").distinct()
-    touched = (
-        source_day.join(new_sources, "source", "left_semi")
-        .select("log_date")
-        .union(earlier_day.join(new_sources, "source", "left_semi").select("log_date"))
-        .distinct()
-    )
-    per_source = accepted_lines(lines).groupBy("source", "level").agg(F.count(F.lit(1)).alias("n"))
-    counts = (
-        per_source.join(source_day.join(touched, "log_date", "left_semi"), "source")
-        .groupBy("log_date", "level")
-        .agg(F.sum("n").cast("long").alias("n"))
-    )
-    (
-        counts.select("level", "n", "log_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_date")
-        .parquet(join_path(table, "counts"))
-    )
-    mark = high_water if high_water is not None else previous
-    spark.createDataFrame([(datetime.now(), mark)], PROGRESS_SCHEMA).write.mode("append").parquet(
-        join_path(table, "_progress")
-    )
+    make_dirs(spark, join_path(table, "published", str(number)))
     return True
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    path = join_path(table, "counts")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "log_date DATE, level STRING, n BIGINT")
-    return spark.read.schema(COUNTS_SCHEMA).parquet(path).select("log_date", "level", "n")
+    """The table as last published."""
+    return _read(spark, table, "counts", _COUNTS)
 
 
 def refresh_daily_level_counts(

@@ -8,14 +8,18 @@ it, so the input is scanned only once.
 
 from __future__ import annotations
 
+import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.constants import PATTERN, REPORT_NAMES
 from loglens.operators import reports as R
-from loglens.sources.reports import write_report
+from loglens.sources.reports import read_report, write_report
 from loglens.sources.storage import join_path, make_dirs, path_exists, rename, run_folder
+from loglens.sources.tables import read_table
 from loglens.sources.text import read_logs
 
 
@@ -93,6 +97,42 @@ _REPORT_ORDER = {
 }
 
 
+def _resume_or_start(spark: SparkSession, root: str, settings: str) -> None:
+    """Record a new run's settings; raise if ``root`` holds a run with others."""
+    path = join_path(root, "_run", "settings")
+    if path_exists(spark, join_path(path, "_SUCCESS")):
+        before = spark.read.schema("value string").text(path).first()[0]
+        if before != settings:
+            raise ValueError(f"{root} holds reports of another input or with other settings")
+        return
+    spark.createDataFrame([(settings,)], "value string").coalesce(1).write.text(path)
+
+
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Read the four report folders under ``root``: report, key, value and position.
+
+    position is null for the two reports whose rows have no order.
+    """
+    ordered = ("level_distribution", "error_intervals")
+    parts = [
+        read_report(spark, join_path(root, name)).select(
+            F.lit(name).alias("report"),
+            "key",
+            "value",
+            (F.col("position") if name in ordered else F.lit(None).cast("long")).alias("position"),
+        )
+        for name in REPORT_NAMES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def report_folder_read_back(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four reports over ``log_lines`` and read the folders back."""
+    path = run_folder(spark, "report_folders")
+    run_reports(spark, read_table(spark, root, "log_lines"), path)
+    return read_reports(spark, path)
+
+
 def run_reports(
     spark: SparkSession,
     lines: DataFrame | str,
@@ -106,10 +146,11 @@ def run_reports(
 
     The lines are aggregated once by level, bucket and match (a table whose
     size does not grow with the input), checkpointed, and the four reports are
-    rolled up from it. Each report is written to a new staging folder and moved
-    into place only when complete, so a rerun after a stop finds every folder
-    either complete or absent: complete folders are kept, absent ones are
-    written. Any failure raises; nothing runs on after it.
+    rolled up from it. Each report is written to a new staging folder, moved
+    into place, and then marked as complete in ``_run``, which also holds the run's input and settings.
+    A rerun with the same input and settings keeps complete reports and writes the missing ones.
+    With others, or where a report folder stands without its mark, it raises instead of
+    overwriting or mixing results. Any failure raises; nothing runs on after it.
 
     Returns the stacked reports: ``report, level, bucket, n, max_length``.
     """
@@ -118,13 +159,20 @@ def run_reports(
     if unknown:
         raise ValueError(f"unknown report names: {sorted(unknown)}")
     root = _output(spark, output, "run_reports")
+    source = lines if isinstance(lines, str) else f"plan {lines.semanticHash()}"
+    settings = json.dumps([source, pattern, names, sep, single_file], sort_keys=True)
+    _resume_or_start(spark, root, settings)
+    folders = {r: join_path(root, names[r]) for r in REPORT_NAMES}
+    marks = {r: join_path(root, "_run", "complete", r) for r in REPORT_NAMES}
+    for report_name, folder in folders.items():
+        if path_exists(spark, folder) and not path_exists(spark, marks[report_name]):
+            raise FileExistsError(f"{folder} exists but no run completed it; move it away first")
     summary = R.line_summary(_lines(spark, lines), pattern).checkpoint(eager=True)
     reports = R.reports_from_summary(summary)
     reports["error_intervals"] = R.rank_error_intervals(reports["error_intervals"])
     staging = join_path(root, "_staging", uuid.uuid4().hex)
     for report_name in REPORT_NAMES:
-        final = join_path(root, names[report_name])
-        if path_exists(spark, final):
+        if path_exists(spark, marks[report_name]):
             continue
         columns, order = _REPORT_ORDER[report_name]
         df = reports[report_name]
@@ -134,8 +182,8 @@ def run_reports(
             df = df.orderBy(*order)
         tmp = join_path(staging, names[report_name])
         write_report(df.select(*columns), tmp, sep)
-        make_dirs(spark, root)
-        rename(spark, tmp, final)
+        rename(spark, tmp, folders[report_name])
+        make_dirs(spark, marks[report_name])
     reports["error_intervals"] = reports["error_intervals"].select("bucket", "n")
     return R.stack_reports(reports)
 

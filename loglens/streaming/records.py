@@ -27,7 +27,8 @@ def records_per_minute(records: DataFrame) -> DataFrame:
     de-duplication one key per record.
     """
     distinct = records.dropDuplicates(["record_id"])
-    minute = F.date_trunc("minute", F.col("ts")).cast("timestamp_ntz")
+    # Subtracting the seconds keeps the time whatever the session's zone.
+    minute = F.expr("ts - make_dt_interval(0, 0, 0, extract(SECOND FROM ts))")
     return distinct.groupBy(minute.alias("minute"), F.col("level")).agg(F.count(F.lit(1)).alias("n"))
 
 

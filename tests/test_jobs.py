@@ -13,6 +13,7 @@ from test_parsing import CORE_LOG
 from loglens.functions.render import clock_time, render_line
 from loglens.operators import parse as P
 from loglens.operators import reports as R
+from loglens.sources.reports import read_report, write_report
 from loglens.plans import ingest, records
 from loglens.plans import reports as jobs
 from loglens.plans.reference_sql import RUN_ALL_REPORTS_SQL
@@ -59,13 +60,32 @@ def test_run_reports_from_text_equals_reference_and_reruns(spark, scratch_dir):
     stacked = jobs.run_reports(spark, text, out, names=names)
     expected = duck_for(table_dir("odd")).execute(RUN_ALL_REPORTS_SQL).fetchall()
     assert normalize(stacked.collect()) == normalize(expected)
-    assert sorted(os.listdir(out)) == ["_staging", "counts", "error_intervals", "level_distribution", "max_message_length"]
+    assert sorted(os.listdir(out)) == ["_run", "_staging", "counts", "error_intervals", "level_distribution", "max_message_length"]
     # A rerun keeps complete folders and writes only what is missing.
     before = _read_parts(os.path.join(out, "counts"))
     jobs.run_reports(spark, text, out, names=names)
     assert _read_parts(os.path.join(out, "counts")) == before
     with pytest.raises(ValueError):
         jobs.run_reports(spark, text, out, names={"nope": "x"})
+    with pytest.raises(ValueError, match="another input"):
+        jobs.run_reports(spark, lines.limit(5), out, names=names)
+
+
+def test_run_reports_refuses_a_folder_that_no_run_completed(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "level_counts"))
+    with pytest.raises(FileExistsError):
+        jobs.run_reports(spark, lines_df(spark, CORE_LOG), scratch_dir)
+
+
+def test_written_reports_read_back_character_for_character(spark, scratch_dir):
+    # Made-up levels with the characters that a delimited file may lose.
+    levels = ["", " x ", "\tat", "x\t", '"q"', "a\\b", "a\\nb\nc\\\\", "\x01z", "r\r"]
+    rows = spark.createDataFrame([(level, i) for i, level in enumerate(levels)], "level string, n bigint")
+    path = os.path.join(scratch_dir, "report")
+    write_report(rows, path, order=["n"])
+    back = sorted(read_report(spark, path).collect(), key=lambda r: r.position)
+    assert [(r.key, r.value) for r in back] == [(level, i) for i, level in enumerate(levels)]
+    assert [r.position for r in back] == list(range(1, len(levels) + 1))
 
 
 def test_text_round_trip_keeps_reports(spark, scratch_dir):

@@ -5,6 +5,9 @@ from __future__ import annotations
 from conftest import lines_df
 from pyspark.sql import functions as F
 
+from loglens.functions.lines import time_bucket
+from loglens.functions.render import clock_time
+from loglens.streaming.records import records_per_minute
 from loglens.functions.lines import time_bucket
 from loglens.operators import parse as P
 from loglens.operators import reports as R
@@ -155,3 +158,28 @@ def test_run_summary_equals_separate_reports(spark):
     assert sorted(rolled["level_distribution"].collect()) == sorted(R.level_distribution(lines).collect())
     assert sorted(rolled["error_intervals"].collect()) == sorted(R.error_intervals(lines).collect())
     assert sorted(rolled["max_message_length"].collect()) == sorted(R.max_message_length(lines).collect())
+
+
+def test_buckets_of_any_length(spark):
+    cases = {
+        "9" * 38 + ".5": "1" + "0" * 38,
+        "1" * 39: "1" * 39,
+        "7" * 59 + "9.9": "7" * 58 + "80",
+        "000000000012.4": "12",
+        "0" * 12: "0",
+        "0" * 12 + ".5": "1",
+    }
+    rows = spark.createDataFrame([(f"01:02:{s}", f"01:02:{b}") for s, b in cases.items()], "t string, b string")
+    assert [r.x for r in rows.select(time_bucket("t").alias("x")).collect()] == [f"01:02:{b}" for b in cases.values()]
+
+
+def test_times_do_not_follow_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # This hour does not exist in New York.
+        row = spark.sql("select timestamp_ntz'2024-03-10 02:15:07.0129' ts, 1L record_id, 'INFO' level")
+        assert row.select(clock_time("ts")).first()[0] == "02:15:07.012"
+        assert str(records_per_minute(row).first().minute) == "2024-03-10 02:15:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

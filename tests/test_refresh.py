@@ -39,3 +39,28 @@ def test_refresh_in_steps_equals_one_run_and_brute_force(spark, scratch_dir):
         stepped,
     )
     assert normalize(refresh.read_counts(spark, stepped).collect()) == expected
+
+
+def _files(spark, rows):
+    days = [(source, datetime(2024, 3, day).date(), arrived) for source, day, arrived in rows]
+    return spark.createDataFrame(days, "source string, log_date date, arrived_at timestamp_ntz")
+
+
+def test_a_moved_source_leaves_its_old_day_even_after_a_stop(spark, scratch_dir):
+    """Made-up registrations: b moves to an earlier day and arrives at the same time as the last one handled."""
+    lines = spark.createDataFrame([("a", 1, "t x INFO m"), ("b", 1, "t x WARN m")], "source string, line_no bigint, value string")
+    at = datetime(2024, 3, 9)
+    first, moved = [("a", 5, at), ("b", 6, at)], [("b", 4, at)]
+    assert refresh.refresh_once(spark, lines, _files(spark, first), scratch_dir)
+    files = _files(spark, first + moved)
+    refresh.write_snapshot(spark, lines, files, scratch_dir)  # a run that stops before it publishes
+    assert {(r.log_date.day, r.level, r.n) for r in refresh.read_counts(spark, scratch_dir).collect()} == {
+        (5, "INFO", 1),
+        (6, "WARN", 1),
+    }
+    assert refresh.refresh_once(spark, lines, files, scratch_dir)
+    assert {(r.log_date.day, r.level, r.n) for r in refresh.read_counts(spark, scratch_dir).collect()} == {
+        (5, "INFO", 1),
+        (4, "WARN", 1),
+    }
+    assert not refresh.refresh_once(spark, lines, files, scratch_dir)
