@@ -1,9 +1,8 @@
-"""Approximate reports with bounded memory per group.
+"""Reports over values too many to list, with bounded memory per group.
 
-Each uses a mergeable sketch that Spark computes partially in every task and
-combines after the shuffle: HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary of ``percentile_approx`` for quantiles and a
-frequent-items sketch for the heaviest seconds.
+Distinct counts (HyperLogLog++) and the heaviest seconds (frequent items) come from
+mergeable sketches that every task builds of its own rows. Quantiles of
+lengths are exact: there are few different lengths, so these are counted.
 """
 
 from __future__ import annotations
@@ -24,11 +23,11 @@ from loglens.operators.ranking import bucket_order_keys
 
 # Relative standard deviation of the distinct-thread estimate.
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile summary: rank error about 1 / accuracy.
-QUANTILE_ACCURACY = 10000
 # Items tracked by the frequent-items sketch; its count error is a small
 # multiple of N / items, well under 0.1% of the lines at this size.
 TOP_K_ITEMS_TRACKED = 100000
+# Sketches are first merged into so many, then into one.
+_MERGE_GROUPS = 256
 
 
 def approx_distinct_threads(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -37,21 +36,20 @@ def approx_distinct_threads(lines: DataFrame, rsd: float = DISTINCT_RSD) -> Data
     return parsed.groupBy("level").agg(F.approx_count_distinct("thread", rsd).cast("double").alias("threads"))
 
 
-def approx_length_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per level, the exact line count and estimated 50th, 90th and 99th percentile lengths."""
-    acc = with_message_length(accepted_lines(lines))
-    q = F.percentile_approx("message_length", [0.5, 0.9, 0.99], accuracy)
-    return (
-        acc.groupBy("level")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select(
-            "level",
-            "n",
-            F.col("q")[0].cast("long").alias("p50"),
-            F.col("q")[1].cast("long").alias("p90"),
-            F.col("q")[2].cast("long").alias("p99"),
-        )
-    )
+def length_quantiles(lines: DataFrame) -> DataFrame:
+    """Per level, the line count and the 50th, 90th and 99th percentile message lengths.
+
+    A percentile is the smallest length that the given share of lines does not exceed.
+    """
+    counts = with_message_length(accepted_lines(lines)).groupBy("level", "message_length").agg(F.count(F.lit(1)).alias("c"))
+    level = Window.partitionBy("level")
+    up_to = F.sum("c").over(level.orderBy("message_length"))
+    counts = counts.withColumns({"up_to": up_to, "n": F.sum("c").over(level)})
+
+    def percentile(p: int):
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("n") * p, F.col("message_length"))).alias(f"p{p}")
+
+    return counts.groupBy("level").agg(F.max("n").alias("n"), percentile(50), percentile(90), percentile(99))
 
 
 def approx_top_error_intervals(
@@ -59,14 +57,17 @@ def approx_top_error_intervals(
 ) -> DataFrame:
     """Estimated top ``k`` seconds by matching ERROR lines: ``bucket, n_est, rank``.
 
-    One frequent-items sketch per task, merged into one; the result has at
-    most ``k`` rows.
+    One frequent-items sketch per task, merged in two steps so that no task
+    receives them all; the result has at most ``k`` rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     errors = with_time_bucket(filter_level(accepted_lines(lines), "ERROR")).where(F.col("bucket").isNotNull())
     hits = filter_pattern(errors, pattern)
-    top = hits.agg(F.expr(f"approx_top_k(bucket, {int(k)}, {int(items_tracked)})").alias("top"))
+    groups = hits.select("bucket", (F.spark_partition_id() % _MERGE_GROUPS).alias("part")).groupBy("part")
+    sketches = groups.agg(F.expr(f"approx_top_k_accumulate(bucket, {int(items_tracked)})").alias("sketch"))
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {int(items_tracked)})").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("top"))
     rows = top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("bucket"), F.col("t.count").cast("long").alias("n_est")
     )

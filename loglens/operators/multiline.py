@@ -35,18 +35,19 @@ def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     """
     if chunk_lines < 1:
         raise ValueError("chunk_lines must be positive")
-    d = dedupe_lines(lines.select("source", "line_no", "value"), ["source", "line_no"]).withColumns(
-        {
-            "chunk": F.floor(F.col("line_no") / F.lit(chunk_lines)),
-            "header_no": F.when(F.col("value").rlike(HEADER_REGEX), F.col("line_no")),
-        }
-    )
+    marks = {
+        "chunk": F.floor(F.col("line_no") / F.lit(chunk_lines)),
+        "header_no": F.when(F.col("value").rlike(HEADER_REGEX), F.col("line_no")),
+    }
+    d = dedupe_lines(lines.select("source", "line_no", "value"), ["source", "line_no"]).withColumns(marks)
     within = Window.partitionBy("source", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("header_here", F.max("header_no").over(within))
 
     earlier = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # Copies do not change a maximum, so this reads the lines as they are and shuffles no text.
     carried = (
-        d.groupBy("source", "chunk")
+        lines.withColumns(marks)
+        .groupBy("source", "chunk")
         .agg(F.max("header_no").alias("chunk_last_header"))
         .withColumn("carried_header", F.max("chunk_last_header").over(earlier))
         .select("source", "chunk", "carried_header")

@@ -96,8 +96,8 @@ def approx_distinct_threads_by_level(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_message_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile message length per level."""
-    return A.approx_length_quantiles(log_lines(spark, root))
+    """Median, 90th and 99th percentile message length per level."""
+    return A.length_quantiles(log_lines(spark, root))
 
 
 def approx_top_error_intervals(spark: SparkSession, root: str, k: int = 10, pattern: str = PATTERN) -> DataFrame:

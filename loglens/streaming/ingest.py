@@ -9,12 +9,13 @@ exactly once even when a batch is replayed after a failure.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from loglens.operators.parse import dedupe_lines
 from loglens.operators.render import render_records
-from loglens.plans.ingest import PARSED_COLUMNS, parse_for_ingest, read_parsed
+from loglens.plans.ingest import STORE_PARTITIONS, read_parsed, stored_lines
 from loglens.sources.storage import join_path, run_folder
 from loglens.sources.tables import stream_table
+from loglens.streaming.sinks import state_on_disk
 
 
 def _run_file_sink(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by: list[str], once: bool):
@@ -28,7 +29,8 @@ def _run_file_sink(df: DataFrame, fmt: str, path: str, checkpoint: str, partitio
         writer = writer.option("lineSep", "\n")
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(path)
+    with state_on_disk(df.sparkSession):
+        query = writer.start(path)
     if once:
         query.awaitTermination()
     return query
@@ -41,29 +43,16 @@ def stream_ingest_log_lines(
     max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> DataFrame:
-    """Parse arriving lines into ``output/parsed`` (by log_date) and ``output/quarantine``.
+    """Parse arriving lines into the store under ``output``, laid out as a batch load leaves it.
 
-    Accepted and rejected lines are two streams of the same source, each
-    de-duplicated on ``(source, line_no)`` and each with its own checkpoint.
+    Raw lines are de-duplicated on ``(source, line_no)`` before they are parsed.
     Returns the parsed table.
     """
     base = output if output is not None else run_folder(spark, "stream_ingest_log_lines")
-    parsed = parse_for_ingest(stream_table(spark, root, "log_lines", max_files_per_trigger))
-    accepted = (
-        parsed.where(F.col("level").isNotNull())
-        .dropDuplicates(["source", "line_no"])
-        .select(*[c for c in PARSED_COLUMNS if c != "log_date"], "log_date")
-    )
-    rejected = (
-        parsed.where(F.col("level").isNull()).dropDuplicates(["source", "line_no"]).select("source", "line_no", "value")
-    )
-    _run_file_sink(
-        accepted, "parquet", join_path(base, "parsed"), join_path(base, "_checkpoints", "parsed"), ["log_date"], once
-    )
-    _run_file_sink(
-        rejected, "parquet", join_path(base, "quarantine"), join_path(base, "_checkpoints", "quarantine"), [], once
-    )
-    return read_parsed(spark, base)
+    lines = dedupe_lines(stream_table(spark, root, "log_lines", max_files_per_trigger), ["source", "line_no"])
+    store = join_path(base, "store")
+    _run_file_sink(stored_lines(lines), "parquet", store, join_path(base, "_checkpoint"), STORE_PARTITIONS, once)
+    return read_parsed(spark, store)
 
 
 def stream_render_log_records(

@@ -10,7 +10,8 @@ it left off without losing or double-counting rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,30 @@ from loglens.sources.storage import filesystem, join_path
 
 _EPOCH = "epoch="
 
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Small stores then take only the disk space that they fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, since keys of rows seen are kept for ever.
+
+    A query that already has a checkpoint goes on with the store it began with.
+    """
+    before = {name: spark.conf.get(name, None) for name in _DISK_STATE}
+    for name, value in _DISK_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 def epoch_writer(output: str, finalize: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each complete result to ``output/epoch=<id>``."""
@@ -64,7 +89,8 @@ def run_complete_aggregate(
     )
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    with state_on_disk(agg.sparkSession):
+        query = writer.start()
     if once:
         query.awaitTermination()
     return query

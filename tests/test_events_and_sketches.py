@@ -96,7 +96,7 @@ def test_sketches_within_their_bounds(spark):
         assert abs(est - exact_threads[level]) <= 0.05 * exact_threads[level]
 
     lengths = with_message_length(accepted_lines(lines)).select("level", "message_length").toPandas()
-    for r in A.approx_length_quantiles(lines).collect():
+    for r in A.length_quantiles(lines).collect():
         v = lengths[lengths.level == r.level].message_length
         assert r.n == len(v)
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):

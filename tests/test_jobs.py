@@ -143,6 +143,30 @@ def test_ingest_dedupes_quarantines_and_reruns(spark, scratch_dir):
     assert ingest.read_parsed(spark, out).count() == distinct_accepted
 
 
+def test_late_files_and_repeated_loads_equal_one_load(spark, scratch_dir):
+    # Made-up files of two days and one without a date, each with a rejected line.
+    names = ["a.2024-03-04.log", "b.2024-03-05.log", "c.2024-03-04.log", "undated.log"]
+    lines = spark.createDataFrame(
+        [(n, i, v) for n in names for i, v in enumerate(["10:00:00.000 [t] INFO " + n, "bad line", "10:00:01.5 [t] WARN x"])],
+        "source string, line_no long, value string",
+    )
+    parts, whole = os.path.join(scratch_dir, "parts"), os.path.join(scratch_dir, "whole")
+    for name in [*names, names[0]]:
+        ingest.load_lines(spark, lines.where(F.col("source") == name), parts)
+    ingest.load_lines(spark, lines, whole)
+    for read in (ingest.read_parsed, ingest.read_quarantine):
+        assert normalize(read(spark, parts).collect()) == normalize(read(spark, whole).collect())
+    assert ingest.read_parsed(spark, parts).count() == 8
+    assert ingest.read_quarantine(spark, parts).count() == 4
+
+
+def test_an_empty_load_leaves_an_empty_store(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "store")
+    for _ in range(2):
+        ingest.load_lines(spark, lines_df(spark, ["x"]).limit(0), out)
+        assert ingest.read_parsed(spark, out).count() == ingest.read_quarantine(spark, out).count() == 0
+
+
 def test_render_log_records_writes_daily_folders(spark, scratch_dir):
     out = os.path.join(scratch_dir, "rendered")
     rendered = records.render_log_records(spark, table_dir("odd"), out)

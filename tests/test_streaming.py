@@ -59,7 +59,7 @@ def test_stream_ingest_equals_batch_ingest(spark, scratch_dir):
     streamed = stream_ingest.stream_ingest_log_lines(spark, landing, out, max_files_per_trigger=1)
     batch = ingest.ingest_log_lines(spark, src, os.path.join(scratch_dir, "batch"))
     assert normalize(streamed.collect()) == normalize(batch.collect())
-    q_stream = ingest.read_quarantine(spark, out)
+    q_stream = ingest.read_quarantine(spark, os.path.join(out, "store"))
     q_batch = ingest.read_quarantine(spark, os.path.join(scratch_dir, "batch"))
     assert normalize(q_stream.collect()) == normalize(q_batch.collect())
 
