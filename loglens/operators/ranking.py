@@ -41,8 +41,8 @@ def latest_first_keys() -> list[Column]:
     return [h.desc_nulls_last(), m.desc_nulls_last(), s.desc_nulls_last(), F.col("bucket").asc()]
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add the 1-based position of each row under a total order, as INT.
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", kind: str = "int") -> DataFrame:
+    """Add the 1-based position of each row under a total order, as a number of type ``kind``.
 
     The sorted rows are checkpointed so that the partition layout the
     offsets are computed from is the one the positions are read from.
@@ -72,7 +72,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     row_in_part = F.col(mid).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     return (
         ranked.join(F.broadcast(offsets), part == F.col("_part"))
-        .withColumn(name, (F.col("_offset") + row_in_part + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + row_in_part + 1).cast(kind))
         .drop(mid, "_part", "_offset")
     )
 

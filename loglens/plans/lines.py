@@ -15,6 +15,7 @@ from loglens.operators import multiline as M
 from loglens.operators import parse as P
 from loglens.operators import quality as Q
 from loglens.operators import reports as R
+from loglens.operators.timeline import merged_timeline
 from loglens.sources.storage import run_folder
 from loglens.sources.tables import read_table
 
@@ -90,6 +91,13 @@ def assemble_multiline_events(spark: SparkSession, root: str) -> DataFrame:
     return M.assemble_events(log_lines(spark, root))
 
 
+def merged_log_timeline(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The events of all files in order of time, written as a parquet table in that order."""
+    path = output if output is not None else run_folder(spark, "merged_log_timeline")
+    merged_timeline(log_lines(spark, root)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def approx_distinct_threads_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct threads per level."""
     return A.approx_distinct_threads(log_lines(spark, root))

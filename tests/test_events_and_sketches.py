@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timedelta
 
 import pandas as pd
 from conftest import lines_df, table_dir
@@ -12,6 +13,7 @@ from loglens.operators import approx as A
 from loglens.operators import quality as Q
 from loglens.operators import reports as R
 from loglens.operators.multiline import HEADER_REGEX, assemble_events
+from loglens.operators.timeline import merged_timeline
 from loglens.operators.parse import accepted_lines, parse_logs, with_message_length
 
 _HEADER = re.compile(HEADER_REGEX)
@@ -62,6 +64,35 @@ def test_multiline_events_on_odd_table(spark):
     assert got == brute_force_events(df.toPandas())
 
 
+def brute_force_timeline(pdf: pd.DataFrame) -> list:
+    out, opening = [], {}
+    for source, first, _, n, level, text in sorted(brute_force_events(pdf), key=lambda e: e[:2]):
+        ts, date = None, re.search(r"\d{4}-\d{2}-\d{2}", source.rsplit("/", 1)[-1])
+        if date and _HEADER.match(text):
+            try:
+                ts = datetime.fromisoformat(date[0] + " " + text[:12].replace(",", "."))
+            except ValueError:
+                pass
+        if ts and f"{ts:%H:%M}" != "23:59":
+            opening[source] = True
+        out.append([ts, source, first, n, level, text, source in opening])
+    for event in out:
+        if event[0] and not event.pop() and event[1] in opening:
+            event[0] -= timedelta(days=1)
+    out.sort(key=lambda e: (e[0] is None, e[0] or datetime.min, e[1], e[2]))
+    return [(i, *e[:6]) for i, e in enumerate(out, 1)]
+
+
+def test_timeline_orders_the_events_of_all_files(spark):
+    # Made-up file that opens with the end of the day before and has a time that does not exist.
+    values = ["no header", "23:59:59.900 [t] INFO a", "00:00:00.100 [t] INFO b", "23:59:30,000 [t] INFO c", "24:00:00.000 [t] INFO d"]
+    made_up = lines_df(spark, values)
+    assert [r.text[-1] for r in merged_timeline(made_up).orderBy("position").collect()] == ["a", "b", "c", "r", "d"]
+    for lines in (made_up, spark.read.parquet(table_dir("odd") + "/log_lines.parquet")):
+        got = [tuple(r) for r in merged_timeline(lines).orderBy("position").collect()]
+        assert got == brute_force_timeline(lines.toPandas())
+
+
 def test_layout_check_against_brute_force(spark):
     root = table_dir("odd")
     lines = spark.read.parquet(root + "/log_lines.parquet")
