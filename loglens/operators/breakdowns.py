@@ -1,8 +1,6 @@
 """Report breakdowns: per file date, per host, hit rates and the longest lines.
 
-All are aggregates with a partial stage before the shuffle. Where rows are
-joined back to an aggregate, the aggregate has one row per level, and the
-adaptive planner broadcasts it only when its measured size is small.
+All are aggregates with a partial stage before the shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +20,9 @@ from loglens.operators.parse import (
     with_message_length,
     with_time_bucket,
 )
-from loglens.operators.ranking import by_count_keys, rank_within
+from loglens.operators.ranking import by_count_keys, checkpointed, rank_within
+
+_SMALL = 100_000  # levels, of some bytes each, that may be sent to every task
 
 
 def level_counts_by_day(lines: DataFrame) -> DataFrame:
@@ -75,12 +75,14 @@ def pattern_hit_rate_by_level(lines: DataFrame, pattern: str = PATTERN) -> DataF
 def longest_matching_messages(lines: DataFrame, pattern: str = PATTERN) -> DataFrame:
     """Matching lines whose message is the longest of their level, all ties kept.
 
-    The per-level maximum is an aggregate (one row per level); the lines are
-    joined to it and only the winners are de-duplicated, so no level is ever
-    gathered into one task.
+    The maxima, one row per level, are computed first and counted. If they are
+    few, every task gets them and only the winners are shuffled, to
+    de-duplicate them.
     """
     matched = with_message_length(filter_pattern(accepted_lines(lines), pattern))
-    longest = matched.groupBy("level").agg(F.max("message_length").alias("max_length"))
+    longest = checkpointed(matched.groupBy("level").agg(F.max("message_length").alias("max_length")))
+    if longest.count() <= _SMALL:
+        longest = F.broadcast(longest)
     winners = matched.join(longest, "level").where(F.col("message_length") == F.col("max_length"))
     return dedupe_lines(winners, ["source", "line_no"]).select(
         "level", "source", "line_no", "value", "last_token", "message_length"

@@ -18,6 +18,17 @@ from loglens.functions.lines import bucket_order_keys
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there by later steps."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("a checkpoint folder is needed: set spark.checkpoint.dir")
+        context.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
+
+
 def by_count_keys() -> list[Column]:
     """Most lines first, then the earlier second, then the bucket text."""
     h, m, s = bucket_order_keys("bucket")
@@ -48,13 +59,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", kind
     offsets are computed from is the one the positions are read from.
     """
     mid = "_rank_mid"
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise ValueError("global_rank needs a checkpoint folder: set spark.checkpoint.dir")
-        context.setCheckpointDir(configured)
-    ranked = df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranked = checkpointed(df.orderBy(*order).withColumn(mid, F.monotonically_increasing_id()))
     part = F.shiftright(F.col(mid), _ROW_BITS)
     offsets = (
         ranked.groupBy(part.alias("_part"))
