@@ -1,10 +1,12 @@
-"""One chronological timeline of the log files of all hosts."""
+"""One chronological timeline of the log files of all hosts, and the incidents in it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.constants import PATTERN
+from loglens.functions.paths import host_of
 from loglens.operators.multiline import HEADER_REGEX, assemble_events
 from loglens.operators.parse import with_log_date
 from loglens.operators.ranking import global_rank
@@ -21,11 +23,10 @@ def header_seconds(text: Column) -> Column:
     return F.when((hour < 24) & (minute < 60) & (second < 60), hour * 3600 + minute * 60 + second)
 
 
-def merged_timeline(lines: DataFrame) -> DataFrame:
-    """All events, numbered by time: ``position, ts, source, first_line_no, n_lines, level, text``.
+def timed_events(lines: DataFrame) -> DataFrame:
+    """All events with their date and time: ``ts, source, first_line_no, n_lines, level, text``.
 
-    The date comes from the file's name. Events without a time come last;
-    those of equal time are in the order of source and line.
+    The date comes from the file's name; ts is null for events without a time.
     """
     # Read from the lines themselves, as copies do not change a minimum and no text is shuffled.
     early = F.when(header_seconds(F.col("value")) < _LATE, F.col("line_no"))
@@ -35,7 +36,55 @@ def merged_timeline(lines: DataFrame) -> DataFrame:
     day_before = F.coalesce((F.col("first_line_no") < F.col("day_from")).cast("int"), F.lit(0))
     date = F.date_sub("log_date", day_before).cast("timestamp_ntz")
     time = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("seconds").cast("decimal(18,6)"))
-    events = events.select((date + time).alias("ts"), "source", "first_line_no", "n_lines", "level", "text")
+    return events.select((date + time).alias("ts"), "source", "first_line_no", "n_lines", "level", "text")
+
+
+def merged_timeline(lines: DataFrame) -> DataFrame:
+    """All events, numbered by time: ``position, ts, source, first_line_no, n_lines, level, text``.
+
+    Events without a time come last; those of equal time are in the order of source and line.
+    """
     order = [F.col("ts").asc_nulls_last(), F.col("source"), F.col("first_line_no")]
-    ranked = global_rank(events, order, "position", "bigint")
+    ranked = global_rank(timed_events(lines), order, "position", "bigint")
     return ranked.select("position", "ts", "source", "first_line_no", "n_lines", "level", "text")
+
+
+def error_incidents(lines: DataFrame, gap_seconds: int = 60, pattern: str = PATTERN) -> DataFrame:
+    """ERROR events of a host that follow one another within ``gap_seconds``, joined into incidents.
+
+    Returns ``host, started_at, ended_at, n_errors, n_matching``. Events without a time are left out.
+
+    Time is cut into cells as wide as the gap. Events in one cell always belong together, so they
+    are summed before the shuffle, and only one row per host and cell is put in order.
+    """
+    if gap_seconds < 0:
+        raise ValueError("gap_seconds must not be negative")
+    gap = gap_seconds * 1_000_000
+    errors = timed_events(lines).where((F.col("level") == "ERROR") & F.col("ts").isNotNull())
+    days = F.date_diff(F.col("ts").cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = days * 86400 + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.date_part(F.lit("SECOND"), F.col("ts"))
+    at = (seconds * 1_000_000).cast("bigint")
+    errors = errors.select(
+        host_of().alias("host"), "ts", at.alias("at"), F.col("text").rlike(pattern).cast("int").alias("matching")
+    )
+    cells = errors.groupBy("host", (F.col("at") - F.pmod("at", F.lit(max(gap, 1)))).alias("cell")).agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.min("at").alias("first"),
+        F.max("at").alias("last"),
+        F.count(F.lit(1)).alias("n_errors"),
+        F.sum("matching").alias("n_matching"),
+    )
+    in_time = Window.partitionBy("host").orderBy("cell")
+    begins = F.coalesce((F.col("first") - F.lag("last").over(in_time) > gap).cast("int"), F.lit(1))
+    numbered = cells.withColumn("begins", begins).withColumn("incident", F.sum("begins").over(in_time))
+    return (
+        numbered.groupBy("host", "incident")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_errors").alias("n_errors"),
+            F.sum("n_matching").alias("n_matching"),
+        )
+        .drop("incident")
+    )

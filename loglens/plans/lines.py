@@ -15,7 +15,7 @@ from loglens.operators import multiline as M
 from loglens.operators import parse as P
 from loglens.operators import quality as Q
 from loglens.operators import reports as R
-from loglens.operators.timeline import merged_timeline
+from loglens.operators.timeline import error_incidents, merged_timeline
 from loglens.sources.storage import run_folder
 from loglens.sources.tables import read_table
 
@@ -98,6 +98,13 @@ def merged_log_timeline(spark: SparkSession, root: str, output: str | None = Non
     return spark.read.parquet(path)
 
 
+def error_incidents_by_host(
+    spark: SparkSession, root: str, gap_seconds: int = 60, pattern: str = PATTERN
+) -> DataFrame:
+    """Runs of ERROR events of each host that follow one another closely, with start, end and size."""
+    return error_incidents(log_lines(spark, root), gap_seconds, pattern)
+
+
 def approx_distinct_threads_by_level(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct threads per level."""
     return A.approx_distinct_threads(log_lines(spark, root))

@@ -62,6 +62,13 @@ SYNTH_SETTINGS_SCHEMA = T.StructType(
     ]
 )
 
+SYNTH_PATTERNS_SCHEMA = T.StructType(
+    [
+        T.StructField("pattern_id", T.LongType()),
+        T.StructField("pattern", T.StringType()),
+    ]
+)
+
 EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.LongType()),
@@ -78,6 +85,7 @@ SCHEMAS = {
     "log_files": LOG_FILES_SCHEMA,
     "log_records": LOG_RECORDS_SCHEMA,
     "synth_settings": SYNTH_SETTINGS_SCHEMA,
+    "synth_patterns": SYNTH_PATTERNS_SCHEMA,
     "events": EVENTS_SCHEMA,
 }
 
