@@ -75,7 +75,7 @@ class WordTokenizer:
     other white space are encoded whole.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000) -> None:
+    def __init__(self, path: str, remember: int = 250_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 

@@ -91,7 +91,7 @@ class _Words(dict):
         self._automaton = automaton
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         kind = self._automaton.match(word.strip(_MARKS))
         if len(word) <= 64:
