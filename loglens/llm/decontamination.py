@@ -3,7 +3,8 @@
 Texts become templates: numbers, units and names are replaced by typed
 placeholders, the slots. Windows of template words are joined by hash between
 benchmark and documents. Where they line up, the slots must agree: one value of the
-question may not stand for two different values in the document. Everything
+question may not stand for two different values in the document. Windows of the plain words
+are joined beside them, so that a verbatim copy counts whatever its slots are. Everything
 runs on built-in functions.
 """
 
@@ -55,13 +56,13 @@ def _windows(words: Column, size: int) -> Column:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
-    A document holds an item if at least ``least_share`` of the item's template
-    windows occur in it with consistent slots. Returns doc_id, item_id, share,
+    A document holds an item if at least ``least_share`` of the item's windows occur in it, either
+    word for word in any case, or as templates with consistent slots. Returns doc_id, item_id, share (the greater one),
     and reworded: whether some value differs from the item's. Each pair comes once.
 
-    Null ids and null or empty texts match nothing. An item with fewer words than a window
-    matches only texts that are the same template as a whole. Windows of an item in which more than
-    half of the words are slots say too little and are not counted. Equal items each match; rows with equal
+    Null ids and null or empty texts match nothing. An item with fewer words than a window is found word for word
+    anywhere, and as a template only in texts that are the same template as a whole. Template windows of an item in which
+    more than half of the words are slots say too little and are not counted. Equal items each match; rows with equal
     ids count as one document. Other columns are ignored.
     """
     items = benchmark.where("item_id is not null").select(
@@ -70,23 +71,46 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, le
     slots = F.array(F.lit(_NAME), F.lit(_NUMBER), F.lit(_UNIT))
     own = items.select("item_id", "template", F.posexplode(_windows(F.col("template"), window)).alias("item_at", "window"))
     part = F.slice("template", F.col("item_at") + 1, window)
-    own = own.where(2 * F.size(F.filter(part, lambda w: F.array_contains(slots, w))) <= F.size(part))
-    own = staged(own.select("item_id", "item_at", "window").distinct(), "benchmark")
-
-    texts = docs.where("doc_id is not null").select("doc_id", template_words("text").alias("template"))
+    own = own.where(2 * F.size(F.filter(part, lambda w: F.array_contains(slots, w))) <= F.size(part)).drop("template")
+    exact = items.select("item_id", F.posexplode(_windows(F.col("plain"), window)).alias("item_at", "window"))
+    own = own.withColumn("exact", F.lit(False)).union(exact.withColumn("exact", F.lit(True)))
+    own = staged(own.distinct(), "benchmark")
+
+    words = F.size("plain")
+    short = [r[0] for r in items.where((words > 0) & (words < window)).select(words).distinct().collect()]
+    texts = docs.where("doc_id is not null").select(
+        "doc_id", template_words("text").alias("template"), plain_words("text").alias("plain")
+    )
+    windows = F.array(
+        *(_windows(F.col("plain"), size) for size in (window, *short)),
+        F.when(F.col("template") != F.col("plain"), _windows(F.col("template"), window)),
+    )
     found = (
-        texts.select("doc_id", F.posexplode(_windows(F.col("template"), window)).alias("at", "window"))
+        texts.select("doc_id", F.explode(windows).alias("windows"))
+        .select("doc_id", F.posexplode("windows").alias("at", "window"))
         .join(sent_if_small(own, _SMALL), "window")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("places"))
+        .agg(
+            F.collect_set(F.when(~F.col("exact"), F.col("item_at"))).alias("places"),
+            F.collect_set(F.when(F.col("exact"), F.col("item_at"))).alias("exact"),
+        )
     )
+
+    def share(places: Column, exact: Column) -> Column:
+        """The greater share of the item's windows; an item may have no template windows."""
+        return F.greatest(F.try_divide(places, "windows"), exact / F.col("exact_windows"))
+
     # An item's share over all shifts bounds its share over the consistent ones.
-    totals = own.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
+    totals = own.groupBy("item_id").agg(
+        F.count_if(~F.col("exact")).alias("windows"), F.count_if(F.col("exact")).alias("exact_windows")
+    )
     enough = found.groupBy("doc_id", "item_id").agg(
-        F.collect_list(F.struct("shift", "places")).alias("runs"), F.sum(F.size("places")).alias("n")
+        F.collect_list(F.struct("shift", "places", "exact")).alias("runs"),
+        F.sum(F.size("places")).alias("n"),
+        F.sum(F.size("exact")).alias("n_exact"),
     )
-    enough = enough.join(sent_if_small(totals, _SMALL), "item_id").where(F.col("n") >= least_share * F.col("windows"))
-    pairs = staged(enough.select("doc_id", "item_id", "windows", "runs"), "benchmark")
+    enough = enough.join(sent_if_small(totals, _SMALL), "item_id").where(share(F.col("n"), F.col("n_exact")) >= least_share)
+    pairs = staged(enough.select("doc_id", "item_id", "windows", "exact_windows", "runs"), "benchmark")
 
     ids = pairs.select("doc_id").distinct()
     texts = docs.join(sent_if_small(ids, _SMALL), "doc_id").select(
@@ -95,7 +119,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, le
     runs = (
         pairs.join(texts, "doc_id")
         .join(sent_if_small(items, _SMALL // 20), "item_id")
-        .select("doc_id", "item_id", "windows", "template", "plain", "doc_plain", F.explode("runs").alias("run"))
+        .select("doc_id", "item_id", "windows", "exact_windows", "template", "plain", "doc_plain", F.explode("runs").alias("run"))
     )
     # Words of the item that its matched windows cover, each with its value here and there.
     covered = F.array_distinct(
@@ -109,13 +133,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, le
     )
     runs = runs.withColumn("values", F.array_distinct(values))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
+    different = F.exists("values", lambda v: v["item"] != v["doc"])
+
+    def number(places: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(places))))
+
     return (
-        runs.where(consistent)
-        .groupBy("doc_id", "item_id", "windows")
+        runs.withColumn("consistent", consistent)
+        .groupBy("doc_id", "item_id", "windows", "exact_windows")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("run.places")))).alias("n"),
-            F.max(F.exists("values", lambda v: v["item"] != v["doc"])).alias("reworded"),
+            number(F.when(F.col("consistent"), F.col("run.places"))).alias("n"),
+            number(F.col("run.exact")).alias("n_exact"),
+            F.max(F.col("consistent") & different).alias("reworded"),
         )
-        .where(F.col("n") >= least_share * F.col("windows"))
-        .select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share"), "reworded")
+        .select("doc_id", "item_id", share(F.col("n"), F.col("n_exact")).alias("share"), "reworded")
+        .where(F.col("share") >= least_share)
     )

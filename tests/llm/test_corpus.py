@@ -180,6 +180,16 @@ def test_benchmark_items_are_found_despite_other_values(spark):
     assert found == {(0, 1): False, (1, 1): True}
 
 
+def test_verbatim_benchmark_items_are_found_whatever_their_slots(spark):
+    names = "Did Anna, Bob, Carl, Dora and Emil meet Fritz, Gina, Hans or Ida in Rome"
+    questions = ["What is 12 + 45 * 3?", "Compute 17 * 24 - 9 / 3.", "Who wrote Hamlet?", names]
+    texts = [f"some words before it. {q} and some words behind it" for q in questions]
+    texts += [texts[3].lower(), "What is 13 + 45 * 3? he asked them", "they know who wrote Faust and who read Hamlet"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.share, r.reworded) for r in decontamination.benchmark_matches(docs(spark, texts), items).collect()}
+    assert found == {(0, 0, 1.0, False), (1, 1, 1.0, False), (2, 2, 1.0, False), (3, 3, 1.0, False), (4, 3, 1.0, False)}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     texts = [words(rng, rng.randrange(1, 60)) if i % 9 else None for i in range(900)]
