@@ -53,12 +53,15 @@ def _windows(words: Column, size: int) -> Column:
     return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: float = 0.8) -> DataFrame:
+def benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: float = 0.8, passage: int = 13
+) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     A document holds an item if at least ``least_share`` of the item's windows occur in it, either
-    word for word in any case, or as templates with consistent slots. Returns doc_id, item_id, share (the greater one),
-    and reworded: whether some value differs from the item's. Each pair comes once.
+    word for word in any case, or as templates with consistent slots. It also holds an item if ``passage`` neighbouring
+    words of it occur with consistent slots, whatever share of the item that is. Returns doc_id, item_id, share (the
+    greater one), and reworded: whether some value differs from the item's. Each pair comes once.
 
     Null ids and null or empty texts match nothing. An item with fewer words than a window is found word for word
     anywhere, and as a template only in texts that are the same template as a whole. Template windows of an item in which
@@ -108,8 +111,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, le
         F.collect_list(F.struct("shift", "places", "exact")).alias("runs"),
         F.sum(F.size("places")).alias("n"),
         F.sum(F.size("exact")).alias("n_exact"),
+        F.max(F.size(F.array_union("places", "exact"))).alias("longest"),
+    )
+    in_passage = max(1, passage - window + 1)  # windows
+    enough = enough.join(sent_if_small(totals, _SMALL), "item_id").where(
+        (share(F.col("n"), F.col("n_exact")) >= least_share) | (F.col("longest") >= in_passage)
     )
-    enough = enough.join(sent_if_small(totals, _SMALL), "item_id").where(share(F.col("n"), F.col("n_exact")) >= least_share)
     pairs = staged(enough.select("doc_id", "item_id", "windows", "exact_windows", "runs"), "benchmark")
 
     ids = pairs.select("doc_id").distinct()
@@ -121,31 +128,47 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 5, le
         .join(sent_if_small(items, _SMALL // 20), "item_id")
         .select("doc_id", "item_id", "windows", "exact_windows", "template", "plain", "doc_plain", F.explode("runs").alias("run"))
     )
-    # Words of the item that its matched windows cover, each with its value here and there.
+
+    def values(places: Column) -> Column:
+        """The slots among the item's words at ``places`` (from 1), each with its value here and there."""
+        return F.array_distinct(
+            F.transform(
+                F.filter(places, lambda i: F.array_contains(slots, F.get("template", i - 1))),
+                lambda i: F.struct(
+                    F.get("plain", i - 1).alias("item"), F.get("doc_plain", i - 1 + F.col("run.shift")).alias("doc")
+                ),
+            )
+        )
+
+    def consistent(values: Column) -> Column:
+        return F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["item"])))
+
+    def different(values: Column) -> Column:
+        return F.exists(values, lambda v: v["item"] != v["doc"])
+
     covered = F.array_distinct(
         F.flatten(F.transform("run.places", lambda p: F.sequence(p + 1, F.least(p + window, F.size("plain")))))
     )
-    values = F.transform(
-        F.filter(covered, lambda i: F.array_contains(slots, F.get("template", i - 1))),
-        lambda i: F.struct(
-            F.get("plain", i - 1).alias("item"), F.get("doc_plain", i - 1 + F.col("run.shift")).alias("doc")
-        ),
+    matched = F.array_union("run.places", "run.exact")
+    starts = F.filter(
+        "matched", lambda p: F.forall(F.sequence(p, p + in_passage - 1), lambda q: F.array_contains("matched", q))
     )
-    runs = runs.withColumn("values", F.array_distinct(values))
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
-    different = F.exists("values", lambda v: v["item"] != v["doc"])
+    passages = F.transform(starts, lambda p: values(F.sequence(p + 1, p + in_passage + window - 1)))
+    runs = runs.withColumns({"values": values(covered), "matched": matched}).withColumn("passages", F.filter(passages, consistent))
 
     def number(places: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_list(places))))
 
     return (
-        runs.withColumn("consistent", consistent)
+        runs.withColumn("consistent", consistent(F.col("values")))
         .groupBy("doc_id", "item_id", "windows", "exact_windows")
         .agg(
             number(F.when(F.col("consistent"), F.col("run.places"))).alias("n"),
             number(F.col("run.exact")).alias("n_exact"),
-            F.max(F.col("consistent") & different).alias("reworded"),
+            F.max((F.col("consistent") & different(F.col("values"))) | F.exists("passages", different)).alias("reworded"),
+            F.max(F.size("passages") > 0).alias("passage"),
         )
-        .select("doc_id", "item_id", share(F.col("n"), F.col("n_exact")).alias("share"), "reworded")
-        .where(F.col("share") >= least_share)
+        .withColumn("share", share(F.col("n"), F.col("n_exact")))
+        .where((F.col("share") >= least_share) | F.col("passage"))
+        .select("doc_id", "item_id", "share", "reworded")
     )

@@ -190,6 +190,17 @@ def test_verbatim_benchmark_items_are_found_whatever_their_slots(spark):
     assert found == {(0, 0, 1.0, False), (1, 1, 1.0, False), (2, 2, 1.0, False), (3, 3, 1.0, False), (4, 3, 1.0, False)}
 
 
+def test_long_passages_of_benchmark_items_are_found(spark):
+    item = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(56)]
+    item[20:23] = ["costs", "12", "coins"]
+    other = ["costs", "15", "coins"]
+    parts = [item[8:48], item[30:43], item[30:42], item[10:20] + other + item[23:30], item[:5] + ["x"] + item[40:50]]
+    texts = [" ".join(["before", "it", *part, "behind", "it"]) for part in parts]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = {r.doc_id: r.reworded for r in decontamination.benchmark_matches(docs(spark, texts), items).collect()}
+    assert found == {0: False, 1: False, 3: True}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     texts = [words(rng, rng.randrange(1, 60)) if i % 9 else None for i in range(900)]
