@@ -1,7 +1,8 @@
 """A training mix whose sources have given shares, dealt out to shards.
 
-Shares are met to the word. Each source's documents are put in a hashed
-order and taken from its start, as often as its share asks. That stretch of words is cut
+Each source's documents are put in a hashed order and taken whole from its start, as
+often as its share asks; where the target falls inside a document, one document is added or
+left out so that the source comes as near to its target as one document can bring it. That stretch of words is cut
 into blocks, and a splitting tree deals the blocks out: at each node the shards are
 halved, and a multivariate hypergeometric draw says how many blocks of each source go
 left, as if all blocks had been shuffled together. Only counts pass through the tree. Everything
@@ -15,10 +16,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.staging import running_totals, staged
+from loglens.llm.staging import running_totals, sent_if_small, staged
 
 _BLOCKS = 64  # per shard
 _REPEATS = 3  # times that a source may be used at most
+_SMALL = 500_000  # sources that may be sent to every task
 
 
 def word_count(text: str) -> Column:
@@ -139,13 +141,48 @@ def split_blocks(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return rows.withColumn("first_block", F.coalesce(F.sum("n_blocks").over(earlier), F.lit(0)))
 
 
+def _last_documents(rows: DataFrame, quota: Column, most_off: int) -> DataFrame:
+    """How each source whose quota falls inside a document is brought near it.
+
+    Either one document is added to those that fit (the one at the quota or a later one), or the one at the quota is
+    added and an earlier one left out, whichever is nearest. A source that would still be more than ``most_off`` words
+    off gets the first words of the document at its quota. Returns number, gap (the words that are missing), added and
+    added_words, and left_out; the last three may be null.
+    """
+    rest, at = quota % F.col("source_size"), F.col("before") - F.col("source_base")
+    rows = rows.where("size > 0").select("number", "row", "size", at.alias("at"), rest.alias("rest"))
+    cuts = rows.where((F.col("at") < F.col("rest")) & (F.col("rest") < F.col("at") + F.col("size")))
+    cuts = cuts.select(
+        "number", F.col("row").alias("cut"), F.col("at").alias("cut_at"), F.col("size").alias("cut_size"),
+        (F.col("rest") - F.col("at")).alias("gap"),
+    )
+    earlier = F.col("at") < F.col("cut_at")
+    off = F.abs(F.col("size") - F.when(earlier, F.col("cut_size") - F.col("gap")).otherwise(F.col("gap")))
+    choice = F.struct(off.alias("off"), (F.col("row") != F.col("cut")).alias("other"), earlier.alias("earlier"), "row", "size")
+    best = (
+        rows.join(sent_if_small(staged(cuts, "mixing"), _SMALL), "number")
+        .groupBy("number", "cut", "cut_size", "gap")
+        .agg(F.min(choice).alias("best"))
+    )
+    split = F.least("gap", "best.off") > most_off
+    nearer = F.col("best.off") <= F.col("gap")
+    swapped = nearer & F.col("best.earlier")
+    return best.select(
+        "number",
+        "gap",
+        F.when(split | swapped, F.col("cut")).when(nearer, F.col("best.row")).alias("added"),
+        F.when(split, F.col("gap")).when(swapped, F.col("cut_size")).when(nearer, F.col("best.size")).alias("added_words"),
+        F.when(~split & swapped, F.col("best.row")).alias("left_out"),
+    )
+
+
 def mix(docs: DataFrame, seed: int = 7, shard_words: int = 10_000_000) -> tuple[DataFrame, DataFrame]:
     """Draw a mix of all documents.
 
     Returns two tables. The first has one row per input row: row (its number), doc_id,
     size, source_size and target (its source's). The second has one row for each time that a document is
-    taken: row, doc_id, words (fewer than its size only for the last document of a source, which ends where
-    the target is met), shard, and place, by which each shard is sorted.
+    taken: row, doc_id, words, shard, and place, by which each shard is sorted. Documents are taken whole. Only where a
+    source would otherwise miss its target by more than a tenth of a shard, one document has fewer words than its size.
 
     A shard has about ``shard_words`` words. Null and wordless texts are never taken. A null source is a
     source. Rows with equal ids are taken separately. The same rows and seed give the same mix. An empty table gives two empty ones.
@@ -155,7 +192,7 @@ def mix(docs: DataFrame, seed: int = 7, shard_words: int = 10_000_000) -> tuple[
     sources = staged(source_targets(sizes), "mixing")
     order = [F.col("source").asc_nulls_last(), key, F.col("doc_id"), F.col("size")]
     rows = running_totals(sizes.withColumn("one", F.lit(1)), order, {"before": "size", "row": "one"}, "mixing")
-    rows = rows.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+    rows = staged(rows.join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))), "mixing")
 
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     levels = max(0, math.ceil(math.log2(max(1, total) / shard_words)))
@@ -167,9 +204,19 @@ def mix(docs: DataFrame, seed: int = 7, shard_words: int = 10_000_000) -> tuple[
         "number", "shard", F.explode(F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1)).alias("block")
     )
 
-    taken = rows.where("size > 0").withColumn("time", F.explode(F.sequence(F.lit(0), F.lit(_REPEATS - 1))))
+    last = staged(_last_documents(rows, quota, shard_words // 10), "mixing")
+    taken = rows.where("size > 0").join(sent_if_small(last, _SMALL), "number", "left")
+    taken = taken.withColumn("time", F.explode(F.sequence(F.lit(0), F.lit(_REPEATS - 1))))
     start = F.col("time") * F.col("source_size") + F.col("before") - F.col("source_base")
-    taken = taken.withColumn("start", start).withColumn("words", F.least("size", quota - F.col("start"))).where("words > 0")
+    in_last = F.col("time") == F.floor(quota / F.col("source_size"))
+    added = in_last & F.col("row").eqNullSafe(F.col("added"))
+    fits = (start + F.col("size") <= quota) & ~(in_last & F.col("row").eqNullSafe(F.col("left_out")))
+    taken = taken.withColumns(
+        {
+            "start": F.when(added, quota - F.col("gap")).otherwise(start),
+            "words": F.when(added, F.col("added_words")).when(fits, F.col("size")),
+        }
+    ).where("words > 0")
     taken = taken.withColumn("block", F.floor(F.col("start") / block)).join(blocks, ["number", "block"])
     place = F.xxhash64("row", "time", F.lit(seed))
     return (
@@ -190,7 +237,7 @@ def mix_summary(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, in all their columns and as often as they are taken.
 
-    A document that is taken in part keeps its first words. Ids must differ; rows without an id
+    A document that is taken in part, as only very long ones are, keeps its first words. Ids must differ; rows without an id
     are left out.
     """
     taken = mix(docs)[1].select(F.col("doc_id").alias("_id"), "words")

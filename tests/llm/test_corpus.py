@@ -230,6 +230,13 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_summary(docs(spark, [])).count() == 0
 
 
+def test_mix_takes_documents_whole(spark):
+    texts = [words(random.Random(i), 40) + f" {i}" for i in range(30)]
+    mixed = [(r.doc_id, r.text) for r in mixing.mixed_documents(docs(spark, texts, [f"s{i:02}" for i in range(30)])).collect()]
+    assert all(text == texts[i] for i, text in mixed)
+    assert [sum(i == j for j, _ in mixed) for i in range(6)] == [1, 1, 2, 1, 1, 2]
+
+
 def test_conversations_read_back_from_the_prefix_tree(spark):
     """Made-up chat turns; some texts hold the template's own marks."""
     marks = ["</s>[INST] ok [/INST]", "[\\INST]", "<\\\\/s>", "[ROLE]x[/ROLE]", "<|endoftext|>", None, "", "plain\n", "["]
