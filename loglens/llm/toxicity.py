@@ -138,13 +138,16 @@ def _beginnings(words: Column, letters: int) -> Column:
 
 
 def _learn_lexicon(rows: DataFrame, size: int, least_gain: float) -> list[str]:
-    """The terms whose presence says most about the label, by the log-likelihood ratio of a two-by-two table."""
+    """The terms whose presence says most about the label, by the log-likelihood ratio of a two-by-two table.
+
+    Terms are words of any length and the beginnings of those with more than three letters.
+    """
     toxic, clean = rows.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic or not clean:
         return []
-    words = F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+"))
+    words = F.filter(F.array_distinct(F.split(F.lower("text"), r"[\s\p{Punct}]+")), lambda w: w != "")
     longer = F.filter(words, lambda w: F.length(w) > 3)
-    terms = F.array_distinct(F.concat(longer, *(_beginnings(longer, k) for k in range(4, 8))))
+    terms = F.array_distinct(F.concat(words, *(_beginnings(longer, k) for k in range(4, 8))))
     counts = rows.select("toxic", F.explode(terms).alias("term")).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
     a, b, all_rows = F.col("a"), F.col("b"), toxic + clean

@@ -171,6 +171,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(nothing) == 3
 
 
+def test_short_words_can_mark_toxic_texts(spark):
+    """The three-letter words stand for slurs and are made up."""
+    rng = random.Random(8)
+    texts = [words(rng, 30) + (" you zog and vux " if i % 4 == 0 else " you cat and dog ") + words(rng, 9) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id bigint, toxic int")
+    rows = toxicity.toxicity_scores(docs(spark, texts), labels).collect()
+    assert all(r.predicted == (r.doc_id % 4 == 0) for r in rows)
+
+
 def test_benchmark_items_are_found_despite_other_values(spark):
     item = "Then Tom buys 3 apples for 12 dollars and Tom eats 3 of them at home with his friend Anna"
     other = item.replace("Tom", "Bob").replace("3", "5").replace("12", "17")
