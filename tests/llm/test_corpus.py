@@ -131,6 +131,20 @@ def test_main_text_without_templates_and_marked_parts(spark):
     assert (found[10], found[11]) == ("", "a<")
 
 
+def test_articles_inside_marked_elements_stay():
+    text = "<p>An article about bees.</p>"
+    menu = "<nav>" + "<a>one of many links</a>" * 9 + "</nav>"
+    for page in (
+        f'<div class="layout has-sidebar"><article>{text}</article></div>',
+        f'<div class="widget"><article>{text}</article></div><div class="comments">{"No. " * 50}</div>',
+        f"<form>{menu}<div>{text}</div></form>",
+        f'{menu}<main><form><article>{text}</article></form></main><aside>Buy</aside><div class="box ad">Now</div>',
+    ):
+        assert html_text.page_parts(page)[1] == ["An article about bees."], page
+    inside = '<h2 id="related">Related</h2><section id="social">Bees</section><p class="share">Send</p><p id="x">live here.</p>'
+    assert html_text.page_parts(f"<article>{inside}</article>")[1] == ["Related", "Bees", "live here."]
+
+
 def test_levenshtein_automaton_equals_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
