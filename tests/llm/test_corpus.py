@@ -145,6 +145,18 @@ def test_articles_inside_marked_elements_stay():
     assert html_text.page_parts(f"<article>{inside}</article>")[1] == ["Related", "Bees", "live here."]
 
 
+def test_recurring_article_text_is_no_template(spark):
+    slogan, copied = "<div>Slogan</div>", "<div><p>A copied article</p><p>about bees and</p><p>their honey.</p></div>"
+    own = [f"<p>Text number {i} is long.</p>" + "<h2>References</h2>" * (i < 8) + f"<p>Also {i} more.</p>" for i in range(20)]
+    pages = [("large", slogan + text) for text in own] + [("small", f"{slogan}<p>{i}</p>{copied}") for i in range(6)]
+    rows = [(i, f"http://{host}.example/", f"<body>{text}</body>") for i, (host, text) in enumerate(pages)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    found = {r.page_id: r.text for r in found.collect()}
+    assert found[3] == "Text number 3 is long. References Also 3 more."
+    assert found[12] == "Text number 12 is long. Also 12 more."
+    assert found[22] == "2 A copied article about bees and their honey."
+
+
 def test_levenshtein_automaton_equals_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
