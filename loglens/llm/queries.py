@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import chat, decontamination, dedup, html_text, mixing, secrets, simhash, tokens, toxicity, warc
+from loglens.llm import (
+    chat,
+    decontamination,
+    dedup,
+    html_text,
+    mixing,
+    quality,
+    resampling,
+    secrets,
+    simhash,
+    tokens,
+    toxicity,
+    warc,
+)
 from loglens.sources.storage import run_folder
 from loglens.sources.tables import table_path
 
@@ -74,3 +87,13 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place, length and checksum in token files, as read back from them."""
     return tokens.written_tokens(_table(spark, root, "documents"), run_folder(spark, "tokens"), tokenizer_file())
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the place of those drawn for it."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from the labels that are not held out."""
+    return quality.quality_scores(_table(spark, root, "documents"), _table(spark, root, "labels"))
