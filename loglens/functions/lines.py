@@ -97,9 +97,18 @@ def time_bucket(log_time: Column | str) -> Column:
 
 
 def bucket_order_keys(bucket: Column | str = "bucket") -> list[Column]:
-    """Hour, minute and second of a bucket as numbers, for ordering by time."""
+    """Hour, minute and second of a bucket as numbers, for ordering by time; null where a part is no number.
+
+    Doubles do not tell long numbers apart, so equal ones are compared by their digits.
+    """
+
+    def number(part: Column) -> Column:
+        value = part.try_cast("double")
+        digits = F.when(part.rlike(r"^0*[1-9][0-9]{15,}\z"), F.regexp_replace(part, "^0+", ""))
+        return F.when(value.isNotNull(), F.struct(value.alias("value"), F.char_length(digits).alias("n"), digits.alias("digits")))
+
     parts = F.split(_col(bucket), ":", 3)
-    return [F.get(parts, i).try_cast("double") for i in range(3)]
+    return [number(F.get(parts, i)) for i in range(3)]
 
 
 def message_length(last_token: Column | str = "last_token") -> Column:

@@ -62,11 +62,40 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move a finished folder into place; raises if the target appeared meanwhile."""
-    fs, jsrc = filesystem(spark, src)
-    _, jdst = filesystem(spark, dst)
-    make_dirs(spark, join_path(dst, ".."))
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not move {src} to {dst}")
-
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as a file that is either missing or complete."""
+    fs, jpath = filesystem(spark, path)
+    make_dirs(spark, join_path(path, ".."))
+    _, draft = filesystem(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, jpath):
+        raise OSError(f"could not write {path}")
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of ``write_note``; None if there is no such file."""
+    if not path_exists(spark, path):
+        return None
+    fs, jpath = filesystem(spark, path)
+    file = fs.open(jpath)
+    try:
+        return bytes(file.readAllBytes()).decode()
+    finally:
+        file.close()
+
+
+def finish_move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the files of a complete output folder to ``dst``, the mark of completeness last.
+
+    A move that stopped half-way is finished by calling this again, on any kind of store.
+    """
+    fs, jdst = filesystem(spark, dst)
+    if path_exists(spark, join_path(dst, "_SUCCESS")):
+        return
+    fs.mkdirs(jdst)
+    names = [f.getPath().getName() for f in fs.listStatus(filesystem(spark, src)[1])]
+    for name in sorted(names, key=lambda n: n == "_SUCCESS"):
+        if not fs.rename(filesystem(spark, join_path(src, name))[1], filesystem(spark, join_path(dst, name))[1]):
+            raise OSError(f"could not move {name} from {src} to {dst}")

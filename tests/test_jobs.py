@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 
 import pytest
@@ -10,6 +11,8 @@ from conftest import duck_for, lines_df, normalize, table_dir
 from pyspark.sql import functions as F
 from test_parsing import CORE_LOG
 
+from loglens import run_reports as command
+from loglens.constants import PATTERN
 from loglens.functions.render import clock_time, render_line
 from loglens.operators import parse as P
 from loglens.operators import reports as R
@@ -17,6 +20,7 @@ from loglens.sources.reports import read_report, write_report
 from loglens.plans import ingest, records
 from loglens.plans import reports as jobs
 from loglens.plans.reference_sql import RUN_ALL_REPORTS_SQL
+from loglens.sources.storage import finish_move
 from loglens.sources.text import read_logs, write_logs
 
 
@@ -71,12 +75,99 @@ def test_run_reports_from_text_equals_reference_and_reruns(spark, scratch_dir):
         jobs.run_reports(spark, lines.limit(5), out, names=names)
 
 
-def test_run_reports_refuses_a_folder_that_no_run_completed(spark, scratch_dir):
+def test_run_reports_refuses_a_folder_that_no_run_planned(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "level_counts"))
     with pytest.raises(FileExistsError):
         jobs.run_reports(spark, lines_df(spark, CORE_LOG), scratch_dir)
 
 
+def test_run_reports_goes_on_after_a_stop_at_any_step(spark, scratch_dir, monkeypatch):
+    text, out = os.path.join(scratch_dir, "text"), os.path.join(scratch_dir, "reports")
+    lines_df(spark, CORE_LOG).select("value").write.option("lineSep", "\n").text(text)
+    steps = {name: getattr(jobs, name) for name in ("write_note", "write_report", "finish_move")}
+    stops, allowed = 0, 0
+
+    def stopping(name, after):
+        def run(*args, **kwargs):
+            nonlocal left
+            left -= 1
+            if left < 0 and not after:
+                raise InterruptedError(name)
+            steps[name](*args, **kwargs)
+            if left < 0:
+                raise InterruptedError(name)
+
+        return run
+
+    while True:  # each run gets one step further, and stops before or behind that step
+        left = allowed
+        for name in steps:
+            monkeypatch.setattr(jobs, name, stopping(name, after=stops % 2))
+        try:
+            stacked = jobs.run_reports(spark, text, out)
+            break
+        except InterruptedError:
+            stops, allowed = stops + 1, allowed + stops % 2
+    assert stops > 5
+    monkeypatch.undo()
+    assert sorted(_read_parts(os.path.join(out, "level_counts"))) == ["DEBUG\t1", "ERROR\t7", "INFO\t1", "WARN\t1"]
+    held = sorted((r.report, r.value) for r in jobs.read_reports(spark, out).collect())
+    assert held == sorted((r.report, r.max_length if r.n is None else r.n) for r in stacked.collect())
+    lines_df(spark, CORE_LOG[:2]).select("value").write.mode("append").text(text)
+    with pytest.raises(ValueError, match="files have changed"):
+        jobs.run_reports(spark, text, out)
+
+
+def test_a_half_finished_move_is_completed(spark, scratch_dir):
+    staged, folder = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "folder")
+    spark.range(20).repartition(3).selectExpr("cast(id as string)").write.text(staged)
+    os.makedirs(folder)
+    part = next(n for n in sorted(os.listdir(staged)) if n.startswith("part"))
+    os.rename(os.path.join(staged, part), os.path.join(folder, part))
+    for _ in range(2):
+        finish_move(spark, staged, folder)
+        assert spark.read.text(folder).count() == 20
+
+
+def test_equal_keys_of_a_report_are_in_the_order_of_their_values(spark, scratch_dir):
+    """Made-up levels with an underscore, so that different groups share a key."""
+    hit = "ae0af1ae0af1ae0"
+    lines = [f"12:00:04 [t] A_x {hit}"] + [f"x_12:00:04 [t] A {hit}"] * 3 + [f"x_12:00:04 [t] A_x {hit}"] * 2
+    jobs.run_reports(spark, lines_df(spark, lines), scratch_dir)
+    rows = [r for r in jobs.read_reports(spark, scratch_dir).collect() if r.report == "level_distribution"]
+    found = [(r.key, r.value) for r in sorted(rows, key=lambda r: r.position)]
+    assert found == sorted(found)
+
+
+def test_reports_command_ends_lines_at_carriage_returns(spark, scratch_dir):
+    text = os.path.join(scratch_dir, "log.txt")
+    with open(text, "w", newline="") as file:
+        file.write("10:00:00 [t] INFO a\r10:00:01 [t] INFO b\r\n10:00:02 [t] WARN c\n")
+    counts = {r.level: r.n for r in command.main([text, os.path.join(scratch_dir, "out")]).collect() if r.report == "level_counts"}
+    assert counts == {"INFO": 2, "WARN": 1}
+    with pytest.raises(FileExistsError):
+        command.main([text, os.path.join(scratch_dir, "out")])
+
+
+def test_reports_for_several_patterns_equal_separate_runs(spark, scratch_dir):
+    lines = os.path.join(table_dir("odd"), "log_lines.parquet")
+    patterns = [None, "pool", "", "(", "po+l"]
+    requests = [{"pattern": p, "folder": f"p{i}"} for i, p in enumerate(patterns)]
+    requests[1]["names"] = {"level_counts": "counts"}
+    settings, out = os.path.join(scratch_dir, "settings.json"), os.path.join(scratch_dir, "out")
+    with open(settings, "w") as file:
+        json.dump(requests, file)
+    for _ in range(2):  # a rerun changes nothing
+        found = command.main([lines, out, "--table", "--settings", settings])
+    for i, pattern in enumerate(patterns):
+        own = found.where(F.col("pattern") == (PATTERN if pattern is None else pattern)).drop("pattern")
+        expected = [] if pattern == "(" else jobs.stacked_reports(spark.read.parquet(lines), pattern if pattern is not None else PATTERN).collect()
+        assert normalize(own.collect()) == normalize(expected)
+        assert os.path.isdir(os.path.join(out, f"p{i}", "error_intervals")) == (pattern != "(")
+    assert os.path.isdir(os.path.join(out, "p1", "counts"))
+    assert _read_parts(os.path.join(out, "malformed_patterns"))[0].startswith("(\t")
+
+
 def test_written_reports_read_back_character_for_character(spark, scratch_dir):
     # Made-up levels with the characters that a delimited file may lose.
     levels = ["", " x ", "\tat", "x\t", '"q"', "a\\b", "a\\nb\nc\\\\", "\x01z", "r\r"]

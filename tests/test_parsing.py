@@ -183,3 +183,13 @@ def test_times_do_not_follow_the_session_zone(spark):
         assert str(records_per_minute(row).first().minute) == "2024-03-10 02:15:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_long_seconds_are_compared_as_numbers(spark):
+    seconds = ["5", "99999999999999998", "99999999999999999", "100000000000000000", "007", "x"]
+    rows = [(f"10:00:{s}", 1) for s in seconds]
+    intervals = spark.createDataFrame(rows, "bucket string, n bigint")
+    ranked = {r.rank: r.bucket[6:] for r in R.rank_error_intervals(intervals).collect()}
+    assert [ranked[i + 1] for i in range(6)] == ["5", "007", *seconds[1:4], "x"]
+    latest = {r.rank: r.bucket[6:] for r in R.rank_error_intervals_latest_first(intervals).collect()}
+    assert [latest[i + 1] for i in range(6)] == [*seconds[3:0:-1], "007", "5", "x"]
