@@ -151,7 +151,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
     memory. A repeated task writes new files, and only those of the task that
     succeeded are in the index.
     """
-    files.make_folder(join_path(path, "data"))
+    data = files.resolved(docs.sparkSession, join_path(path, "data"))
+    files.make_folder(data)
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
 
         def flush() -> pa.RecordBatch:
             nonlocal held, size, done
-            name = join_path(path, "data", f"{part:06d}-{uuid.uuid4().hex}.rans")
+            name = join_path(data, f"{part:06d}-{uuid.uuid4().hex}.rans")
             parts, blocks = _file_bytes(held)
             rows, offset = [], len(parts[0])
             with files.writer(name) as out:

@@ -12,6 +12,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -53,8 +54,10 @@ def _page_of(urn: str | None) -> int | None:
     return int(number) if number else None
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, first: int | None, date: str) -> bytes:
-    """One compressed record; ``first`` is the page that a revisit refers to."""
+def _write_record(
+    out: pa.NativeFile, page_id: int | None, url: str | None, payload: pa.Buffer, digest: str, first: int | None, date: str
+) -> int:
+    """Write one compressed record slice by slice; ``first`` is the page that a revisit refers to. Returns its length."""
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode() + _END
     fields = {
         "WARC-Type": "response" if first is None else "revisit",
@@ -66,11 +69,16 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, f
     }
     if first is not None:
         fields |= {"WARC-Refers-To": _urn(first), "WARC-Profile": _PROFILE}
-        payload = b""
+        payload = payload[:0]
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
     head = f"WARC/1.1\r\n{head}Content-Length: {len(answer) + len(payload)}".encode() + _END
-    pack = zlib.compressobj(5, zlib.DEFLATED, 31)
-    return b"".join((pack.compress(head + answer), pack.compress(payload), pack.compress(_END), pack.flush()))
+    pack, size = zlib.compressobj(5, zlib.DEFLATED, 31), 0
+    slices = (payload[at : at + _READ] for at in range(0, len(payload), _READ))
+    for part in chain((head + answer,), slices, (_END, None)):
+        piece = pack.flush() if part is None else pack.compress(part)
+        out.write(piece)
+        size += len(piece)
+    return size
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, split_bytes: int = 32 << 20) -> None:
@@ -83,7 +91,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, split_by
     A task writes one archive. A repeated task writes a new one, and only those of
     tasks that succeeded are in the index.
     """
-    files.make_folder(join_path(path, "archives"))
+    archives = files.resolved(pages.sparkSession, join_path(path, "archives"))
+    files.make_folder(archives)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"))
@@ -99,14 +108,12 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, split_by
     refers = F.when(F.col("page_id").isNull() | (F.col("page_id") != F.col("first")), F.col("first"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = join_path(path, "archives", f"{uuid.uuid4().hex}.warc.gz")
+        name = join_path(archives, f"{uuid.uuid4().hex}.warc.gz")
         out, splits, begin, at = None, [], 0, 0
         for batch in batches:
-            for row in zip(*batch.columns):
-                record = _record(*(v.as_py() for v in row), date)
+            for page_id, url, payload, digest, first in zip(*batch.columns):
                 out = out or files.writer(name)
-                out.write(record)
-                at += len(record)
+                at += _write_record(out, page_id.as_py(), url.as_py(), payload.as_buffer(), digest.as_py(), first.as_py(), date)
                 if at - begin >= split_bytes:
                     splits.append((begin, at - begin))
                     begin = at

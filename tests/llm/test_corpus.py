@@ -6,14 +6,17 @@ import hashlib
 import os
 import random
 import re
+import time
+import tracemalloc
 import zlib
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loglens.llm import chat, decontamination, dedup, html_text, mixing, secrets, simhash, tokens, toxicity, warc
+from loglens.llm import chat, decontamination, dedup, files, html_text, mixing, secrets, simhash, tokens, toxicity, warc
 from loglens.llm.queries import tokenizer_file
 
 DOCS = "doc_id bigint, text string, source string, node string, at int"  # the last two clash with names used inside
@@ -296,3 +299,68 @@ def test_conversations_read_back_from_the_prefix_tree(spark):
         loss = "".join(text for role, text in own if role == "assistant")
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert (r.n_turns, r.loss_chars, r.loss_sha256) == (len(own), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+
+
+def test_only_the_article_of_a_page_is_kept():
+    comments = '<div class="comments">' + "No, I think otherwise. " * 50 + "<article>Me too.</article></div>"
+    post = "<p>An article about bees.</p>"
+    site = [
+        '<div class="header">Bee news</div>', '<div class="site-header">Bee news</div>', '<div class="sidebar-left">Archive</div>',
+        '<div class="main-nav">Home</div>', '<div class="ad-banner">Buy honey</div>', '<div class="comments-section">First!</div>',
+        '<div id="post-comments">First!</div>', "<div>© 2024 Bee news</div>", "<footer>" + "Imprint and terms. " * 60 + "</footer>", comments,
+    ]
+    for part in site:
+        assert html_text.page_parts(f"<body>{part}<div>{post}</div></body>")[1] == ["An article about bees."], part
+        assert html_text.page_parts(f"<body><p>Slogan</p>{part}<article>{post}</article>{part}</body>")[1] == ["An article about bees."], part
+    assert html_text.page_parts(f'<div class="with-sidebar">{post}</div>')[1] == ["An article about bees."]
+    assert html_text.page_parts(f"<main><h1>Bees</h1>{post}</main>{comments}")[1] == ["Bees", "An article about bees."]
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    n, began = 100_000, time.monotonic()
+    for page in ("</b>" * n, "<i>" * n + "</b>" * n, '<a b="' * n + ">", "<!" * n, "<nav>" * n, "<script " * n, "< <a" * n):
+        html_text.page_parts(page + "end")
+    assert time.monotonic() - began < 60
+
+
+def test_site_templates_equal_a_count_per_host(spark):
+    """Made-up pages without a marked article; some of their parts recur on a host."""
+    rng, rows = random.Random(9), []
+    for i in range(120):
+        own = f"<p>{words(rng, 40)} number {i}.</p>"
+        parts = [f"<div>{rng.choice(['slogan', 'terms', 'imprint', 'offer'])} of host {i % 3}</div>" for _ in range(3)]
+        rows.append((i, f"https://h{i % 3}.example/{i}", parts[0] + own + "".join(parts[1:]), 1))
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, part int").repartition(4)
+    expected = {}
+    for host in range(3):
+        own = [r for r in rows if r[0] % 3 == host]
+        parsed = {r[0]: re.findall(r"<(?:p|div)>(.*?)</", r[2]) for r in own}
+        recurs = {t for t in sum(parsed.values(), []) if sum(t in p for p in parsed.values()) >= max(5, 0.5 * len(own))}
+        expected |= {i: " ".join(t for t in texts if t not in recurs) for i, texts in parsed.items()}
+    assert any(len(t.split()) < 45 for t in expected.values()) and any("host" in t for t in expected.values())
+    assert {r.page_id: r.text for r in html_text.main_text(pages).collect()} == expected
+
+
+def test_shared_files_lie_in_the_store_that_spark_uses(spark):
+    assert files.renamed("s3a://bucket/a") == "s3://bucket/a"
+    assert files.renamed("file:/a/b") == "file:///a/b"
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    before = configuration.get("fs.defaultFS")
+    configuration.set("fs.defaultFS", "viewfs://made-up/")
+    try:
+        assert files.resolved(spark, "file:///a b") == "file:///a%20b"
+        with pytest.raises(Exception, match="made-up"):  # Hadoop looks for the default store, not for a local folder
+            files.resolved(spark, "/corpus")
+    finally:
+        configuration.set("fs.defaultFS", before)
+
+
+def test_archives_are_written_without_copies_of_the_payload(scratch_dir):
+    size = 64 << 20
+    payload = pa.array([b"<p>long</p>" * (size // 11)])[0].as_buffer()
+    tracemalloc.start()
+    with files.writer("file://" + os.path.join(scratch_dir, "long.warc.gz")) as out:
+        warc._write_record(out, 1, "http://h/", payload, "0" * 64, None, "2024-03-04T00:00:00Z")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < size // 16
