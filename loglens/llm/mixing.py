@@ -1,12 +1,12 @@
 """A training mix whose sources have given shares, dealt out to shards.
 
 Each source's documents are put in a hashed order and taken whole from its start, as
-often as its share asks; where the target falls inside a document, one document is added or
-left out so that the source comes as near to its target as one document can bring it. That stretch of words is cut
+often as its share asks. Where the target falls inside a document, the source either stays just below its target or goes
+just beyond it, by a hashed draw whose mean is the target. That stretch of words is cut
 into blocks, and a splitting tree deals the blocks out: at each node the shards are
 halved, and a multivariate hypergeometric draw says how many blocks of each source go
-left, as if all blocks had been shuffled together. Only counts pass through the tree. Everything
-runs on built-in functions.
+left, as if all blocks had been shuffled together. The mix is written shard by shard, each in an order of its own. Only
+counts pass through the tree. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.staging import running_totals, sent_if_small, staged
+from loglens.llm.staging import running_totals, sent_if_small, staged, unused_names
 
 _BLOCKS = 64  # per shard
 _REPEATS = 3  # times that a source may be used at most
@@ -102,52 +102,63 @@ def _chance(*keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
+def _drawn(blocks: str, draws: Column, *keys: Column) -> Column:
+    """How many of ``draws`` blocks come from each entry of an array of block counts, all blocks being equally likely."""
+
+    def step(state: Column, i: Column) -> Column:
+        own = F.get(blocks, i)
+        return _let(
+            hypergeometric(state["draws"], own, state["left"], _chance(*keys, i)),
+            lambda n: F.struct(
+                F.array_append(state["taken"], n).alias("taken"), (state["draws"] - n).alias("draws"), (state["left"] - own).alias("left")
+            ),
+        )
+
+    start = F.struct(F.array().cast("array<bigint>").alias("taken"), draws.alias("draws"), _total(blocks).alias("left"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(blocks) - 1), start, step)["taken"]
+
+
+def _total(blocks: str) -> Column:
+    return F.aggregate(blocks, F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+
 def split_blocks(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     """Deal each source's blocks out to 2^levels shards of equal size.
 
     ``quotas`` has number and blocks. Returns number, shard, first_block and n_blocks: each shard
     gets a stretch of blocks of each source that no other has.
+
+    Sources are split in groups. A node first draws how many blocks each group gives, and then every group draws its
+    sources' blocks in a task of its own, so no task holds more than about the square root of all sources.
     """
+    groups = max(1, math.isqrt(quotas.count()))
     ordered = F.array_sort(F.collect_list(F.struct("number", "blocks")))
-    nodes = quotas.agg(ordered.alias("of")).select(F.lit(0).cast("bigint").alias("shard"), F.col("of.number"), F.col("of.blocks"))
+    nodes = quotas.groupBy((F.col("number") % groups).alias("group")).agg(ordered.alias("of"))
+    nodes = nodes.select(F.lit(0).cast("bigint").alias("shard"), "group", F.col("of.number"), F.col("of.blocks"))
     for level in range(levels):
-        total = F.aggregate("blocks", F.lit(0).cast("bigint"), lambda a, b: a + b)
-
-        def step(state: Column, i: Column, level: int = level) -> Column:
-            own = F.get("blocks", i)
-            drawn = hypergeometric(
-                state["draws"], own, state["left"], _chance(F.lit(seed), F.lit(level), F.col("shard"), i)
-            )
-            return _let(
-                drawn,
-                lambda n: F.struct(
-                    F.array_append(state["taken"], n).alias("taken"),
-                    (state["draws"] - n).alias("draws"),
-                    (state["left"] - own).alias("left"),
-                ),
-            )
-
-        start = F.struct(
-            F.array().cast("array<bigint>").alias("taken"), F.floor(total / 2).alias("draws"), total.alias("left")
-        )
-        indexes = F.sequence(F.lit(0), F.size("blocks") - 1)
-        nodes = staged(nodes.withColumn("taken", F.aggregate(indexes, start, lambda a, i: step(a, i))["taken"]), "mixing")
+        of_group = F.array_sort(F.collect_list(F.struct("group", _total("blocks").alias("blocks"))))
+        totals = nodes.groupBy("shard").agg(of_group.alias("of")).select("shard", "of.group", "of.blocks")
+        given = _drawn("blocks", F.floor(_total("blocks") / 2), F.lit(seed), F.lit(level), F.col("shard"), F.lit(-1))
+        totals = totals.withColumn("draws", given).select("shard", F.explode(F.arrays_zip("group", "draws")).alias("of"))
+        nodes = nodes.join(totals.select("shard", "of.group", "of.draws"), ["shard", "group"])
+        taken = _drawn("blocks", F.col("draws"), F.lit(seed), F.lit(level), F.col("shard"), F.col("group"))
+        nodes = staged(nodes.withColumn("taken", taken), "mixing")
         halves = F.array(F.col("taken"), F.zip_with("blocks", "taken", lambda b, t: b - t))
-        nodes = nodes.select("shard", "number", F.posexplode(halves).alias("half", "blocks"))
-        nodes = nodes.select((2 * F.col("shard") + F.col("half")).alias("shard"), "number", "blocks")
+        nodes = nodes.select("shard", "group", "number", F.posexplode(halves).alias("half", "blocks"))
+        nodes = nodes.select((2 * F.col("shard") + F.col("half")).alias("shard"), "group", "number", "blocks")
     rows = nodes.select("shard", F.explode(F.arrays_zip("number", "blocks")).alias("of"))
     rows = rows.select("shard", "of.number", F.col("of.blocks").alias("n_blocks")).where("n_blocks > 0")
     earlier = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn("first_block", F.coalesce(F.sum("n_blocks").over(earlier), F.lit(0)))
 
 
-def _last_documents(rows: DataFrame, quota: Column, most_off: int) -> DataFrame:
-    """How each source whose quota falls inside a document is brought near it.
+def _last_documents(rows: DataFrame, quota: Column, seed: int) -> DataFrame:
+    """What brings each source near its quota if that falls inside a document.
 
-    Either one document is added to those that fit (the one at the quota or a later one), or the one at the quota is
-    added and an earlier one left out, whichever is nearest. A source that would still be more than ``most_off`` words
-    off gets the first words of the document at its quota. Returns number, gap (the words that are missing), added and
-    added_words, and left_out; the last three may be null.
+    One document may be added to those that fit (the one at the quota or a later one), or the one at the quota is
+    added and an earlier one left out. Of all these ways, one stays as close below the quota as possible and one goes as
+    little beyond it, and a hashed draw chooses between both so that the mean is the quota. Returns number, gap (the words that are
+    missing), and the rows added and left_out, which may be null.
     """
     rest, at = quota % F.col("source_size"), F.col("before") - F.col("source_base")
     rows = rows.where("size > 0").select("number", "row", "size", at.alias("at"), rest.alias("rest"))
@@ -157,32 +168,35 @@ def _last_documents(rows: DataFrame, quota: Column, most_off: int) -> DataFrame:
         (F.col("rest") - F.col("at")).alias("gap"),
     )
     earlier = F.col("at") < F.col("cut_at")
-    off = F.abs(F.col("size") - F.when(earlier, F.col("cut_size") - F.col("gap")).otherwise(F.col("gap")))
-    choice = F.struct(off.alias("off"), (F.col("row") != F.col("cut")).alias("other"), earlier.alias("earlier"), "row", "size")
+    beyond = F.when(earlier, F.col("cut_size") - F.col("size")).otherwise(F.col("size")) - F.col("gap")
+    way = F.struct(F.abs("beyond").alias("off"), (F.col("row") != F.col("cut")).alias("other"), "earlier", "row")
     best = (
         rows.join(sent_if_small(staged(cuts, "mixing"), _SMALL), "number")
-        .groupBy("number", "cut", "cut_size", "gap")
-        .agg(F.min(choice).alias("best"))
+        .withColumns({"beyond": beyond, "earlier": earlier})
+        .groupBy("number", "cut", "gap")
+        .agg(F.min(F.when(F.col("beyond") >= 0, way)).alias("over"), F.min(F.when(F.col("beyond") <= 0, way)).alias("under"))
     )
-    split = F.least("gap", "best.off") > most_off
-    nearer = F.col("best.off") <= F.col("gap")
-    swapped = nearer & F.col("best.earlier")
+    # Leaving out the document at the quota is always possible.
+    nothing = F.struct(F.col("gap").alias("off"), F.lit(True).alias("other"), F.lit(False).alias("earlier"), F.lit(None).cast("bigint").alias("row"))
+    under = F.when(F.col("under.off") < F.col("gap"), F.col("under")).otherwise(nothing)
+    best = best.withColumn("under", under)
+    share = F.col("under.off") / F.greatest(F.col("under.off") + F.col("over.off"), F.lit(1))
+    best = best.withColumn("way", F.when(_chance(F.lit(seed), F.lit("last"), F.col("number")) < share, F.col("over")).otherwise(F.col("under")))
+    swapped = F.col("way.earlier")
     return best.select(
         "number",
         "gap",
-        F.when(split | swapped, F.col("cut")).when(nearer, F.col("best.row")).alias("added"),
-        F.when(split, F.col("gap")).when(swapped, F.col("cut_size")).when(nearer, F.col("best.size")).alias("added_words"),
-        F.when(~split & swapped, F.col("best.row")).alias("left_out"),
+        F.when(swapped, F.col("cut")).otherwise(F.col("way.row")).alias("added"),
+        F.when(swapped, F.col("way.row")).alias("left_out"),
     )
 
 
 def mix(docs: DataFrame, seed: int = 7, shard_words: int = 10_000_000) -> tuple[DataFrame, DataFrame]:
-    """Draw a mix of all documents.
+    """Draw a mix of all documents and write which shard has which documents.
 
     Returns two tables. The first has one row per input row: row (its number), doc_id,
-    size, source_size and target (its source's). The second has one row for each time that a document is
-    taken: row, doc_id, words, shard, and place, by which each shard is sorted. Documents are taken whole. Only where a
-    source would otherwise miss its target by more than a tenth of a shard, one document has fewer words than its size.
+    size, source_size and target (its source's). The second is read from the written shards and has one row for each time that
+    a document is taken: row, doc_id, words, shard, and place, by which each shard is sorted. Documents are taken whole.
 
     A shard has about ``shard_words`` words. Null and wordless texts are never taken. A null source is a
     source. Rows with equal ids are taken separately. The same rows and seed give the same mix. An empty table gives two empty ones.
@@ -198,35 +212,33 @@ def mix(docs: DataFrame, seed: int = 7, shard_words: int = 10_000_000) -> tuple[
     levels = max(0, math.ceil(math.log2(max(1, total) / shard_words)))
     block = max(1, total // (_BLOCKS << levels))
     quota = F.round("target").cast("bigint")
-    quotas = sources.select("number", F.ceil(quota / block).alias("blocks")).where("blocks > 0")
+    quotas = staged(sources.select("number", F.ceil(quota / block).alias("blocks")).where("blocks > 0"), "mixing")
     shards = split_blocks(quotas, levels, seed)
     blocks = shards.select(
         "number", "shard", F.explode(F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1)).alias("block")
     )
 
-    last = staged(_last_documents(rows, quota, shard_words // 10), "mixing")
+    last = staged(_last_documents(rows, quota, seed), "mixing")
     taken = rows.where("size > 0").join(sent_if_small(last, _SMALL), "number", "left")
     taken = taken.withColumn("time", F.explode(F.sequence(F.lit(0), F.lit(_REPEATS - 1))))
     start = F.col("time") * F.col("source_size") + F.col("before") - F.col("source_base")
     in_last = F.col("time") == F.floor(quota / F.col("source_size"))
     added = in_last & F.col("row").eqNullSafe(F.col("added"))
     fits = (start + F.col("size") <= quota) & ~(in_last & F.col("row").eqNullSafe(F.col("left_out")))
-    taken = taken.withColumns(
-        {
-            "start": F.when(added, quota - F.col("gap")).otherwise(start),
-            "words": F.when(added, F.col("added_words")).when(fits, F.col("size")),
-        }
-    ).where("words > 0")
+    taken = taken.withColumn("start", F.when(added, quota - F.col("gap")).otherwise(start)).where(added | fits)
     taken = taken.withColumn("block", F.floor(F.col("start") / block)).join(blocks, ["number", "block"])
-    place = F.xxhash64("row", "time", F.lit(seed))
-    return (
-        rows.select("row", "doc_id", "size", "source_size", "target"),
-        taken.select("row", "doc_id", "words", "shard", place.alias("place")),
-    )
+    place = F.xxhash64("row", "time", F.lit(seed)).alias("place")
+    taken = taken.select("row", "doc_id", F.col("size").alias("words"), "shard", place)
+    return rows.select("row", "doc_id", "size", "source_size", "target"), staged(in_shards(taken, 1 << levels), "mixing")
+
+
+def in_shards(taken: DataFrame, shards: int, shard: str = "shard", place: str = "place") -> DataFrame:
+    """Rows dealt out so that each shard lies in one task's file, in its own order."""
+    return taken.repartition(shards, shard).sortWithinPartitions(shard, place)
 
 
 def mix_summary(docs: DataFrame) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words the mix takes, repeats counted."""
+    """Per document: its size, its source's size and target, and the words the shards hold of it, repeats counted."""
     rows, taken = mix(docs)
     words = taken.groupBy("row").agg(F.sum("words").alias("taken"))
     return rows.join(words, "row", "left").select(
@@ -234,17 +246,14 @@ def mix_summary(docs: DataFrame) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, in all their columns and as often as they are taken.
+def mixed_documents(docs: DataFrame, shard_words: int = 10_000_000) -> DataFrame:
+    """The documents of the mix, in all their columns and as often as they are taken, shard by shard in each one's order.
 
-    A document that is taken in part, as only very long ones are, keeps its first words. Ids must differ; rows without an id
-    are left out.
+    Ids must differ. Documents without an id cannot be told apart, so they are no part of the mix and stay once each.
     """
-    taken = mix(docs)[1].select(F.col("doc_id").alias("_id"), "words")
-    out = docs.join(taken, F.col("doc_id") == F.col("_id"))
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.when(F.col("words") < word_count("text"), F.array_join(F.slice(pieces, 1, F.col("words").cast("int")), ""))
-    out = out.withColumn("text", F.coalesce(cut, "text"))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    own, shard, place = unused_names(docs, "mixed_id", "mixed_shard", "mixed_place")
+    taken = mix(docs.where("doc_id is not null"), shard_words=shard_words)[1]
+    shards = (taken.agg(F.max("shard")).first()[0] or 0) + 1
+    taken = taken.select(F.col("doc_id").alias(own), F.col("shard").alias(shard), F.col("place").alias(place))
+    out = in_shards(docs.join(taken, F.col("doc_id") == F.col(own)), shards, shard, place)
+    return out.select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -37,6 +37,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """These names, with underscores behind those that a column of ``df`` already has."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for n in (name + "_" * i for i in range(len(taken) + 1)) if n.lower() not in taken) for name in names]
+
+
 def without(docs: DataFrame, ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     """The documents whose doc_id is not in ``ids``; those without an id stay."""
     ids = staged(ids.select("doc_id").where("doc_id is not null").distinct(), "left_out")

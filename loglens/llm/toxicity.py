@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.staging import staged
+from loglens.llm.staging import staged, unused_names
 
 _MARKS = string.punctuation + "“”„«»‘’‚‹›…"
 _OPENING, _CLOSING = ('"', "“", "„", "«", "‘", "‹"), ('"', "”", "“", "»", "’", "›")
@@ -216,11 +216,12 @@ def fit(
     return ToxicityModel(tuple(lexicon), tuple(weights.tolist()), window)
 
 
-def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add toxicity_score (0 to 1) to every document, from its whole text; a null text is scored as one without words."""
-    found = docs.withColumn("_features", _text_features(model.lexicon, model.window))
-    total = sum((F.col("_features")[i] * w for i, w in enumerate(model.weights)), F.lit(0.0))
-    return found.withColumn("toxicity_score", 1 / (1 + F.exp(-total))).drop("_features")
+def with_score(docs: DataFrame, model: ToxicityModel, name: str = "toxicity_score") -> DataFrame:
+    """Add a column ``name`` (0 to 1) to every document, from its whole text; a null text is scored as one without words."""
+    (features,) = unused_names(docs, "toxicity_features")
+    found = docs.withColumn(features, _text_features(model.lexicon, model.window))
+    total = sum((F.col(features)[i] * w for i, w in enumerate(model.weights)), F.lit(0.0))
+    return found.withColumn(name, 1 / (1 + F.exp(-total))).drop(features)
 
 
 def learns_from(doc_id: str = "doc_id") -> Column:
@@ -244,6 +245,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The documents that score below ``threshold``, in all their columns."""
-    scored = with_score(docs, fit(docs, labels.where(learns_from())))
-    return scored.where(F.col("toxicity_score") < threshold).select(docs.columns)
+    """The documents that score below ``threshold``, in all their columns.
+
+    Documents with a null or empty text or without an id are scored like any other. An empty table stays empty.
+    """
+    (score,) = unused_names(docs, "toxicity_score")
+    scored = with_score(docs, fit(docs, labels.where(learns_from())), score)
+    return scored.where(F.col(score) < threshold).select(docs.columns)

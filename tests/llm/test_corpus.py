@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -264,15 +265,48 @@ def test_mix_meets_its_targets(spark):
             del weights[s]
     expected |= {s: level * w for s, w in weights.items()}
     assert target == pytest.approx(expected)
-    assert all(abs(taken[s] - expected[s]) <= 1 for s in expected)
+    assert all(abs(taken[s] - expected[s]) <= 3 for s in expected)
     assert mixing.mix_summary(docs(spark, [])).count() == 0
 
 
-def test_mix_takes_documents_whole(spark):
-    texts = [words(random.Random(i), 40) + f" {i}" for i in range(30)]
-    mixed = [(r.doc_id, r.text) for r in mixing.mixed_documents(docs(spark, texts, [f"s{i:02}" for i in range(30)])).collect()]
-    assert all(text == texts[i] for i, text in mixed)
-    assert [sum(i == j for j, _ in mixed) for i in range(6)] == [1, 1, 2, 1, 1, 2]
+def test_mix_takes_documents_whole_and_small_sources_on_average(spark):
+    texts = ["one two three four"] * 60 + [None, ""]
+    table = docs(spark, texts, [f"s{i:02}" for i in range(62)])
+    totals = [mixing.mix(table, seed=seed)[1].agg(F.sum("words")).first()[0] for seed in range(4)]
+    assert abs(sum(totals) / 4 - 240) < 20 and all(t % 4 == 0 for t in totals)
+
+
+def test_splitting_tree_deals_blocks_as_if_shuffled(spark):
+    quotas = spark.range(400).select(F.col("id").alias("number"), F.lit(16).cast("bigint").alias("blocks"))
+    rows = mixing.split_blocks(quotas, 3, 5).collect()
+    sizes, dealt = [0] * 8, {}
+    for r in rows:
+        sizes[r.shard] += r.n_blocks
+        dealt.setdefault(r.number, []).extend(range(r.first_block, r.first_block + r.n_blocks))
+    assert sizes == [800] * 8
+    assert all(sorted(blocks) == list(range(16)) for blocks in dealt.values()) and len(dealt) == 400
+    # A source gives each shard 2 blocks on average; for shuffled blocks the variance is 1.75.
+    squares = sum((r.n_blocks - 2) ** 2 for r in rows) + 4 * (3200 - len(rows))
+    assert squares / 3200 == pytest.approx(1.75, abs=0.2)
+
+
+def test_shards_of_the_mix_have_an_order_of_their_own(spark):
+    rng = random.Random(11)
+    table = docs(spark, [words(rng, 20)] * 2000, [f"s{i % 7}" for i in range(2000)])
+    drawn = mixing.mix(table, shard_words=10_000)[1].collect()
+    assert len({(r.row, r.place) for r in drawn}) == len(drawn)
+    for shard in range(4):
+        own = [r for r in drawn if r.shard == shard]
+        assert sum(r.words for r in own) == pytest.approx(10_000, rel=0.2)
+        assert [r.place for r in own] == sorted(r.place for r in own) and [r.row for r in own] != sorted(r.row for r in own)
+
+
+def test_hypergeometric_draws_have_their_distribution(spark):
+    chance = (F.col("id") + 0.5) / 10_000
+    drawn = spark.range(10_000).select(mixing.hypergeometric(F.lit(5), F.lit(8), F.lit(20), chance).alias("n"))
+    found = {r.n: r["count"] / 10_000 for r in drawn.groupBy("n").count().collect()}
+    for n in range(6):
+        assert found[n] == pytest.approx(math.comb(8, n) * math.comb(12, 5 - n) / math.comb(20, 5), abs=2e-4)
 
 
 def test_conversations_read_back_from_the_prefix_tree(spark):
