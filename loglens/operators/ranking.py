@@ -99,3 +99,27 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     best = df.orderBy(*order).limit(k)
     # At most k rows remain, so ranking them in one partition is bounded by k.
     return best.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def running_sums(df: DataFrame, order: Sequence[Column], values: dict[str, Column]) -> DataFrame:
+    """Add, for each name in ``values``, the sum of that whole number over all rows before this one in a total order.
+
+    As in ``global_rank``, each sorted range sums its own rows, and what comes before it is taken from a table with one row
+    per range.
+    """
+    mid = "_sum_mid"
+    own = {f"_own_{name}": value.cast("long") for name, value in values.items()}
+    rows = checkpointed(df.withColumns(own).orderBy(*order).withColumn(mid, F.monotonically_increasing_id()))
+    rows = rows.withColumn("_part", F.shiftright(F.col(mid), _ROW_BITS))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(column: str, window) -> Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    parts = rows.groupBy("_part").agg(*(F.sum(f"_own_{n}").alias(f"_all_{n}") for n in values))
+    parts = parts.select("_part", *(before(f"_all_{n}", earlier.orderBy("_part")).alias(f"_base_{n}") for n in values))
+    inside = {n: before(f"_own_{n}", earlier.partitionBy("_part").orderBy(mid)) for n in values}
+    # One row per range, so this side stays tiny.
+    out = rows.withColumns(inside).join(F.broadcast(parts), "_part")
+    out = out.withColumns({n: F.col(n) + F.col(f"_base_{n}") for n in values})
+    return out.drop(mid, "_part", *own, *(f"_base_{n}" for n in values))

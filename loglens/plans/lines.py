@@ -15,7 +15,10 @@ from loglens.operators import multiline as M
 from loglens.operators import parse as P
 from loglens.operators import quality as Q
 from loglens.operators import reports as R
-from loglens.operators.timeline import error_incidents, merged_timeline
+from loglens.operators.changes import error_rate_changes
+from loglens.operators.outages import outages
+from loglens.operators.sampling import host_balanced_sample
+from loglens.operators.timeline import error_incidents, merged_timeline, timed_events
 from loglens.sources.storage import run_folder
 from loglens.sources.tables import read_table
 
@@ -118,3 +121,18 @@ def approx_message_length_quantiles(spark: SparkSession, root: str) -> DataFrame
 def approx_top_error_intervals(spark: SparkSession, root: str, k: int = 10, pattern: str = PATTERN) -> DataFrame:
     """Estimated top ``k`` seconds by matching ERROR lines, from a bounded sketch."""
     return A.approx_top_error_intervals(log_lines(spark, root), k, pattern)
+
+
+def outages_across_hosts(spark: SparkSession, root: str, min_hosts: int = 2) -> DataFrame:
+    """Periods in which error incidents of at least ``min_hosts`` hosts were open at the same time."""
+    return outages(error_incidents(log_lines(spark, root)), min_hosts)
+
+
+def error_rate_changes_by_host(spark: SparkSession, root: str, penalty: float = 5.0) -> DataFrame:
+    """When each host's error rate changed, with the rate between the changes."""
+    return error_rate_changes(timed_events(log_lines(spark, root)), penalty)
+
+
+def host_balanced_line_sample(spark: SparkSession, root: str, size: int = 100, seed: int = 42) -> DataFrame:
+    """Lines of every level for reading through, from all hosts alike."""
+    return host_balanced_sample(log_lines(spark, root), size, seed)
