@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loglens.llm.staging import running_totals, sent_if_small, staged, unused_names
 
 _BLOCKS = 64  # per shard
+_GROUP = 64  # sources that are not worth splitting
 _REPEATS = 3  # times that a source may be used at most
 _SMALL = 500_000  # sources that may be sent to every task
 
@@ -128,17 +129,18 @@ def split_blocks(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     ``quotas`` has number and blocks. Returns number, shard, first_block and n_blocks: each shard
     gets a stretch of blocks of each source that no other has.
 
-    Sources are split in groups. A node first draws how many blocks each group gives, and then every group draws its
-    sources' blocks in a task of its own, so no task holds more than about the square root of all sources.
+    Many sources are split in groups. A node first draws how many blocks each group gives, and then every group draws its
+    sources' blocks in a task of its own, so no task holds more than about eight times the square root of all sources.
     """
-    groups = max(1, math.isqrt(quotas.count()))
+    groups = max(1, math.isqrt(quotas.count() // _GROUP))
     ordered = F.array_sort(F.collect_list(F.struct("number", "blocks")))
     nodes = quotas.groupBy((F.col("number") % groups).alias("group")).agg(ordered.alias("of"))
     nodes = nodes.select(F.lit(0).cast("bigint").alias("shard"), "group", F.col("of.number"), F.col("of.blocks"))
     for level in range(levels):
         of_group = F.array_sort(F.collect_list(F.struct("group", _total("blocks").alias("blocks"))))
         totals = nodes.groupBy("shard").agg(of_group.alias("of")).select("shard", "of.group", "of.blocks")
-        given = _drawn("blocks", F.floor(_total("blocks") / 2), F.lit(seed), F.lit(level), F.col("shard"), F.lit(-1))
+        half = F.floor(_total("blocks") / 2)
+        given = _drawn("blocks", half, F.lit(seed), F.lit(level), F.col("shard"), F.lit(-1)) if groups > 1 else F.array(half)
         totals = totals.withColumn("draws", given).select("shard", F.explode(F.arrays_zip("group", "draws")).alias("of"))
         nodes = nodes.join(totals.select("shard", "of.group", "of.draws"), ["shard", "group"])
         taken = _drawn("blocks", F.col("draws"), F.lit(seed), F.lit(level), F.col("shard"), F.col("group"))
@@ -234,7 +236,7 @@ def mix(docs: DataFrame, seed: int = 7, shard_words: int = 10_000_000) -> tuple[
 
 def in_shards(taken: DataFrame, shards: int, shard: str = "shard", place: str = "place") -> DataFrame:
     """Rows dealt out so that each shard lies in one task's file, in its own order."""
-    return taken.repartition(shards, shard).sortWithinPartitions(shard, place)
+    return taken.repartitionById(shards, F.col(shard).cast("int")).sortWithinPartitions(place)
 
 
 def mix_summary(docs: DataFrame) -> DataFrame:
