@@ -137,10 +137,11 @@ def _beginnings(words: Column, letters: int) -> Column:
     return F.transform(words, lambda w: F.concat(F.substring(w, 1, letters), F.lit("*")))
 
 
-def _learn_lexicon(rows: DataFrame, size: int, least_gain: float) -> list[str]:
-    """The terms whose presence says most about the label, by the log-likelihood ratio of a two-by-two table.
+def telling_terms(rows: DataFrame, least_gain: float) -> list[tuple[str, float]]:
+    """Terms whose presence says most about the label ``toxic`` of a ``text``, with the log-likelihood ratio of each, best first.
 
-    Terms are words of any length and the beginnings of those with more than three letters.
+    Terms are words of any length and the beginnings of those with more than three letters, which end in '*'. All
+    terms of at least ``least_gain`` count that mark toxic texts. Their number grows with the rows, so pass a bounded table.
     """
     toxic, clean = rows.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic or not clean:
@@ -159,13 +160,17 @@ def _learn_lexicon(rows: DataFrame, size: int, least_gain: float) -> list[str]:
     with_term = part(a, toxic, share) + part(b, clean, share)
     gain = 2 * (with_term + part(toxic - a, toxic, 1 - share) + part(clean - b, clean, 1 - share))
     telling = counts.where(a / toxic > 4 * b / clean).withColumn("gain", gain).where(F.col("gain") >= least_gain)
-    best = [(r.term, r.gain) for r in telling.orderBy(F.desc("gain"), "term").limit(size).collect()]
+    return [(r.term, r.gain) for r in telling.orderBy(F.desc("gain"), "term").collect()]
 
-    def says_more(longer: str, term: str) -> bool:
-        return term.endswith("*") and term != longer and longer.startswith(term[:-1]) and len(longer) >= len(term)
 
-    # A beginning that tells hardly more than a longer term inside it would only match unrelated words.
-    return [t for t, g in best if not any(says_more(u, t) and h >= 0.95 * g for u, h in best)]
+def _without_vague(terms: list[tuple[str, float]]) -> list[str]:
+    """Leave out beginnings that tell hardly more than a longer term inside them: they would only match unrelated words."""
+    best_inside: dict[str, float] = {}
+    for term, gain in terms:
+        for k in range(4, len(term.removesuffix("*"))):
+            beginning = term[:k] + "*"
+            best_inside[beginning] = max(gain, best_inside.get(beginning, 0.0))
+    return [t for t, gain in terms if best_inside.get(t, 0.0) < 0.95 * gain]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -194,14 +199,13 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 8000,
-    lexicon_size: int = 256,
-    least_gain: float = 28.0,
+    least_gain: float = 15.0,
     window: int = 8,
 ) -> ToxicityModel:
     """Learn a model from ``labels`` (doc_id, toxic 0 or 1) and the texts they name.
 
-    It learns from at most ``max_rows`` labelled rows, those whose hashed ids come first. Rows
-    without a label or id are left out. Without rows of both labels the
+    It learns from at most ``max_rows`` labelled rows, those whose hashed ids come first. All terms in them with a
+    log-likelihood ratio of ``least_gain`` enter the lexicon. Rows without a label or id are left out. Without rows of both labels the
     lexicon is empty and the model gives every text the share of toxic rows.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -209,7 +213,7 @@ def fit(
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     # At most max_rows ids are sent to every task, so the texts need no shuffle.
     rows = staged(texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int")), "toxicity")
-    lexicon = _learn_lexicon(rows, lexicon_size, least_gain)
+    lexicon = _without_vague(telling_terms(rows, least_gain))
     learned = rows.select("toxic", _text_features(lexicon, window).alias("features")).collect()
     x = np.array([r.features for r in learned]).reshape(len(learned), 7)
     weights = _logistic(x, np.array([r.toxic for r in learned], float)) if learned else np.zeros(7)
