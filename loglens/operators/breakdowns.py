@@ -79,11 +79,13 @@ def longest_matching_messages(lines: DataFrame, pattern: str = PATTERN) -> DataF
     few, every task gets them and only the winners are shuffled, to
     de-duplicate them.
     """
-    matched = with_message_length(filter_pattern(accepted_lines(lines), pattern))
-    longest = checkpointed(matched.groupBy("level").agg(F.max("message_length").alias("max_length")))
+    accepted = with_message_length(accepted_lines(lines))
+    longest = checkpointed(filter_pattern(accepted, pattern).groupBy("level").agg(F.max("message_length").alias("max_length")))
     if longest.count() <= _SMALL:
         longest = F.broadcast(longest)
-    winners = matched.join(longest, "level").where(F.col("message_length") == F.col("max_length"))
+    # One condition, so that only lines of the right length are searched for the pattern again.
+    wins = F.when(F.col("message_length") == F.col("max_length"), L.matches(F.col("value"), pattern))
+    winners = accepted.join(longest, "level").where(wins)
     return dedupe_lines(winners, ["source", "line_no"]).select(
         "level", "source", "line_no", "value", "last_token", "message_length"
     )

@@ -14,9 +14,10 @@ fixed ranges of line numbers ("chunks"):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.constants import PATTERN
 from loglens.functions import lines as L
 from loglens.operators.parse import dedupe_lines
 
@@ -26,12 +27,10 @@ HEADER_REGEX = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}[.,][0-9]{3} "
 DEFAULT_CHUNK_LINES = 65536
 
 
-def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """One row per logging call: ``source, first_line_no, last_line_no, n_lines, level, text``.
+def _with_event_start(lines: DataFrame, chunk_lines: int, **columns: Column) -> DataFrame:
+    """Each line once, with ``event_start``, the number of the header it belongs to, and ``columns`` of the line.
 
-    Re-delivered copies are dropped first. Lines before a file's first header
-    form one event without a header (null level). ``text`` joins the lines,
-    each without one final carriage return, with newlines in line order.
+    Only these columns are shuffled, not the whole line.
     """
     if chunk_lines < 1:
         raise ValueError("chunk_lines must be positive")
@@ -39,7 +38,8 @@ def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
         "chunk": F.floor(F.col("line_no") / F.lit(chunk_lines)),
         "header_no": F.when(F.col("value").rlike(HEADER_REGEX), F.col("line_no")),
     }
-    d = dedupe_lines(lines.select("source", "line_no", "value"), ["source", "line_no"]).withColumns(marks)
+    narrow = lines.withColumns(marks).select("source", "line_no", *marks, *(c.alias(name) for name, c in columns.items()))
+    d = dedupe_lines(narrow, ["source", "line_no"])
     within = Window.partitionBy("source", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("header_here", F.max("header_no").over(within))
 
@@ -52,10 +52,39 @@ def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
         .withColumn("carried_header", F.max("chunk_last_header").over(earlier))
         .select("source", "chunk", "carried_header")
     )
-    placed = d.join(carried, ["source", "chunk"]).withColumn(
+    return d.join(carried, ["source", "chunk"]).withColumn(
         "event_start", F.coalesce(F.col("header_here"), F.col("carried_header"))
     )
 
+
+def event_heads(lines: DataFrame, pattern: str = PATTERN, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """The events of ``assemble_events`` without their text: ``source, first_line_no, level, header, matching``.
+
+    ``header`` is the clock time that the event begins with, up to the space after it, and null without a header. ``matching`` tells
+    whether ``pattern`` occurs in one of the event's lines.
+    """
+    is_header = F.col("value").rlike(HEADER_REGEX)
+    placed = _with_event_start(
+        lines,
+        chunk_lines,
+        header=F.when(is_header, F.substring("value", 1, 13)),
+        level=F.when(is_header, L.level_of(L.head_tokens(L.clean_line(F.col("value"))))),
+        matching=L.matches(F.col("value"), pattern),
+    )
+    return placed.groupBy("source", "event_start").agg(
+        F.min("line_no").alias("first_line_no"),
+        *(F.max(name).alias(name) for name in ("level", "header", "matching")),
+    ).drop("event_start")
+
+
+def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """One row per logging call: ``source, first_line_no, last_line_no, n_lines, level, text``.
+
+    Re-delivered copies are dropped first. Lines before a file's first header
+    form one event without a header (null level). ``text`` joins the lines,
+    each without one final carriage return, with newlines in line order.
+    """
+    placed = _with_event_start(lines, chunk_lines, value=F.col("value"))
     line = L.clean_line(F.col("value"))
     tok = L.head_tokens(line)
     text_line = L.without_final_cr(F.col("value"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.constants import PATTERN
 from loglens.functions.paths import host_of
-from loglens.operators.multiline import HEADER_REGEX, assemble_events
+from loglens.operators.multiline import HEADER_REGEX, assemble_events, event_heads
 from loglens.operators.parse import with_log_date
 from loglens.operators.ranking import global_rank
 
@@ -23,20 +23,33 @@ def header_seconds(text: Column) -> Column:
     return F.when((hour < 24) & (minute < 60) & (second < 60), hour * 3600 + minute * 60 + second)
 
 
-def timed_events(lines: DataFrame) -> DataFrame:
-    """All events with their date and time: ``ts, source, first_line_no, n_lines, level, text``.
-
-    The date comes from the file's name; ts is null for events without a time.
-    """
+def _with_time(events: DataFrame, lines: DataFrame, header: str) -> DataFrame:
+    """Add ``ts``, from the date in the file's name and the clock time that the column ``header`` begins with."""
     # Read from the lines themselves, as copies do not change a minimum and no text is shuffled.
     early = F.when(header_seconds(F.col("value")) < _LATE, F.col("line_no"))
     opening = lines.groupBy("source").agg(F.min(early).alias("day_from"))
-    events = with_log_date(assemble_events(lines)).join(opening, "source", "left")
-    events = events.withColumn("seconds", header_seconds(F.col("text")))
+    events = with_log_date(events).join(opening, "source", "left").withColumn("seconds", header_seconds(F.col(header)))
     day_before = F.coalesce((F.col("first_line_no") < F.col("day_from")).cast("int"), F.lit(0))
     date = F.date_sub("log_date", day_before).cast("timestamp_ntz")
     time = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("seconds").cast("decimal(18,6)"))
-    return events.select((date + time).alias("ts"), "source", "first_line_no", "n_lines", "level", "text")
+    return events.withColumn("ts", date + time)
+
+
+def timed_events(lines: DataFrame) -> DataFrame:
+    """All events with their date and time: ``ts, source, first_line_no, n_lines, level, text``.
+
+    The date comes from the file's name; ts is null for events without a time.
+    """
+    events = _with_time(assemble_events(lines), lines, "text")
+    return events.select("ts", "source", "first_line_no", "n_lines", "level", "text")
+
+
+def timed_heads(lines: DataFrame, pattern: str = PATTERN) -> DataFrame:
+    """The same events without their text, which is never shuffled: ``ts, source, level, matching``.
+
+    ``matching`` tells whether ``pattern`` occurs in one of the event's lines.
+    """
+    return _with_time(event_heads(lines, pattern), lines, "header").select("ts", "source", "level", "matching")
 
 
 def merged_timeline(lines: DataFrame) -> DataFrame:
@@ -52,7 +65,8 @@ def merged_timeline(lines: DataFrame) -> DataFrame:
 def error_incidents(lines: DataFrame, gap_seconds: int = 60, pattern: str = PATTERN) -> DataFrame:
     """ERROR events of a host that follow one another within ``gap_seconds``, joined into incidents.
 
-    Returns ``host, started_at, ended_at, n_errors, n_matching``. Events without a time are left out.
+    Returns ``host, started_at, ended_at, n_errors, n_matching``; an event matches if ``pattern`` occurs in one of its
+    lines. Events without a time are left out.
 
     Time is cut into cells as wide as the gap. Events in one cell always belong together, so they
     are summed before the shuffle, and only one row per host and cell is put in order.
@@ -60,12 +74,12 @@ def error_incidents(lines: DataFrame, gap_seconds: int = 60, pattern: str = PATT
     if gap_seconds < 0:
         raise ValueError("gap_seconds must not be negative")
     gap = gap_seconds * 1_000_000
-    errors = timed_events(lines).where((F.col("level") == "ERROR") & F.col("ts").isNotNull())
+    errors = timed_heads(lines, pattern).where((F.col("level") == "ERROR") & F.col("ts").isNotNull())
     days = F.date_diff(F.col("ts").cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
     seconds = days * 86400 + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.date_part(F.lit("SECOND"), F.col("ts"))
     at = (seconds * 1_000_000).cast("bigint")
     errors = errors.select(
-        host_of().alias("host"), "ts", at.alias("at"), F.col("text").rlike(pattern).cast("int").alias("matching")
+        host_of().alias("host"), "ts", at.alias("at"), F.col("matching").cast("int").alias("matching")
     )
     cells = errors.groupBy("host", (F.col("at") - F.pmod("at", F.lit(max(gap, 1)))).alias("cell")).agg(
         F.min("ts").alias("started_at"),

@@ -18,7 +18,8 @@ from loglens.operators import reports as R
 from loglens.operators.changes import error_rate_changes
 from loglens.operators.outages import outages
 from loglens.operators.sampling import host_balanced_sample
-from loglens.operators.timeline import error_incidents, merged_timeline, timed_events
+from loglens.operators.templates import message_templates
+from loglens.operators.timeline import error_incidents, merged_timeline, timed_heads
 from loglens.sources.storage import run_folder
 from loglens.sources.tables import read_table
 
@@ -130,7 +131,12 @@ def outages_across_hosts(spark: SparkSession, root: str, min_hosts: int = 2) ->
 
 def error_rate_changes_by_host(spark: SparkSession, root: str, penalty: float = 5.0) -> DataFrame:
     """When each host's error rate changed, with the rate between the changes."""
-    return error_rate_changes(timed_events(log_lines(spark, root)), penalty)
+    return error_rate_changes(timed_heads(log_lines(spark, root)), penalty)
+
+
+def learn_message_templates(spark: SparkSession, root: str, min_lines: int = 10) -> DataFrame:
+    """The fixed texts that messages are made of, with the number of messages of each."""
+    return message_templates(log_lines(spark, root), min_lines)
 
 
 def host_balanced_line_sample(spark: SparkSession, root: str, size: int = 100, seed: int = 42) -> DataFrame:

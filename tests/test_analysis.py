@@ -16,6 +16,7 @@ from loglens.operators.changes import cheapest_cut
 from loglens.operators.outages import outages
 from loglens.operators.parse import parse_logs
 from loglens.operators.sampling import host_balanced_sample
+from loglens.operators.timeline import timed_events
 from loglens.plans import lines, search
 
 START = datetime(2024, 3, 4)
@@ -75,7 +76,7 @@ def test_cheapest_cut_equals_trying_every_cut():
 
 def test_error_rate_segments_hold_every_event_once(spark):
     root = table_dir("odd")
-    events = lines.timed_events(lines.log_lines(spark, root)).where("ts is not null")
+    events = timed_events(lines.log_lines(spark, root)).where("ts is not null")
     found = lines.error_rate_changes_by_host(spark, root).collect()
     per_host = {r.host: r["count"] for r in events.groupBy(host_of().alias("host")).count().collect()}
     assert {h: sum(r.n_events for r in found if r.host == h) for h in per_host} == per_host
