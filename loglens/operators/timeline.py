@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.constants import PATTERN
 from loglens.functions.paths import host_of
+from loglens.operators.bursts import bursts
 from loglens.operators.multiline import HEADER_REGEX, assemble_events, event_heads
 from loglens.operators.parse import with_log_date
 from loglens.operators.ranking import global_rank
@@ -67,38 +68,7 @@ def error_incidents(lines: DataFrame, gap_seconds: int = 60, pattern: str = PATT
 
     Returns ``host, started_at, ended_at, n_errors, n_matching``; an event matches if ``pattern`` occurs in one of its
     lines. Events without a time are left out.
-
-    Time is cut into cells as wide as the gap. Events in one cell always belong together, so they
-    are summed before the shuffle, and only one row per host and cell is put in order.
     """
-    if gap_seconds < 0:
-        raise ValueError("gap_seconds must not be negative")
-    gap = gap_seconds * 1_000_000
     errors = timed_heads(lines, pattern).where((F.col("level") == "ERROR") & F.col("ts").isNotNull())
-    days = F.date_diff(F.col("ts").cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    seconds = days * 86400 + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.date_part(F.lit("SECOND"), F.col("ts"))
-    at = (seconds * 1_000_000).cast("bigint")
-    errors = errors.select(
-        host_of().alias("host"), "ts", at.alias("at"), F.col("matching").cast("int").alias("matching")
-    )
-    cells = errors.groupBy("host", (F.col("at") - F.pmod("at", F.lit(max(gap, 1)))).alias("cell")).agg(
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
-        F.min("at").alias("first"),
-        F.max("at").alias("last"),
-        F.count(F.lit(1)).alias("n_errors"),
-        F.sum("matching").alias("n_matching"),
-    )
-    in_time = Window.partitionBy("host").orderBy("cell")
-    begins = F.coalesce((F.col("first") - F.lag("last").over(in_time) > gap).cast("int"), F.lit(1))
-    numbered = cells.withColumn("begins", begins).withColumn("incident", F.sum("begins").over(in_time))
-    return (
-        numbered.groupBy("host", "incident")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_errors").alias("n_errors"),
-            F.sum("n_matching").alias("n_matching"),
-        )
-        .drop("incident")
-    )
+    counts = {"n_errors": F.lit(1), "n_matching": F.col("matching").cast("int")}
+    return bursts(errors.withColumn("host", host_of()), "host", gap_seconds, counts)
