@@ -21,22 +21,17 @@ from pyspark.sql import functions as F
 
 from loglens.functions.times import micros
 from loglens.operators.bursts import bursts
-from loglens.sources.storage import filesystem, join_path, path_exists, read_note, run_folder, write_note
+from loglens.sources.storage import join_path, run_folder
 from loglens.sources.tables import LOG_RECORDS_SCHEMA, stream_table
+from loglens.streaming.sinks import finish_batch, finished_batches
 
 _ALERTS = "logger string, started_at timestamp_ntz, ended_at timestamp_ntz, n_errors bigint"
 _OPEN = "record_id bigint, logger string, ts timestamp_ntz"
-_BATCH = "batch="
 
 
 def _batches(spark: SparkSession, output: str) -> dict[int, tuple[str, int | None]]:
     """The folder and the newest time of every finished batch, in order."""
-    if not path_exists(spark, output):
-        return {}
-    fs, path = filesystem(spark, output)
-    names = [f.getPath().getName() for f in fs.listStatus(path)]
-    numbers = sorted(int(n[len(_BATCH) :]) for n in names if n.startswith(_BATCH) and n[len(_BATCH) :].isdigit())
-    notes = {n: read_note(spark, join_path(output, f"{_BATCH}{n}")).split(" ") for n in numbers}
+    notes = {n: note.split(" ") for n, note in finished_batches(spark, output).items()}
     return {n: (join_path(output, folder), int(newest) if newest else None) for n, (folder, newest) in notes.items()}
 
 
@@ -84,7 +79,7 @@ def alert_writer(output: str, gap_seconds: float, max_late_hours: float):
         until = ended.groupBy(F.col("logger").alias("of")).agg(F.max("ended_at").alias("until"))
         over = F.col("logger").eqNullSafe(F.col("of")) & (F.col("ts") <= F.col("until"))
         records.join(until, over, "left_anti").write.parquet(join_path(folder, "open"))
-        write_note(spark, join_path(output, f"{_BATCH}{batch_id}"), f"{name} {'' if newest is None else newest}")
+        finish_batch(spark, output, batch_id, f"{name} {'' if newest is None else newest}")
 
     return write
 

@@ -15,9 +15,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.sources.storage import filesystem, join_path
+from loglens.sources.storage import filesystem, join_path, path_exists, read_note, write_note
 
 _EPOCH = "epoch="
+_BATCH = "batch="
 
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -102,3 +103,18 @@ def read_result(spark: SparkSession, output: str, schema) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(latest)
+
+
+def finish_batch(spark: SparkSession, output: str, batch_id: int, note: str) -> None:
+    """Mark a micro-batch as finished, as its last step; ``note`` says where its tables are."""
+    write_note(spark, join_path(output, f"{_BATCH}{batch_id}"), note)
+
+
+def finished_batches(spark: SparkSession, output: str) -> dict[int, str]:
+    """The note of every finished micro-batch, in order."""
+    if not path_exists(spark, output):
+        return {}
+    fs, path = filesystem(spark, output)
+    names = [f.getPath().getName() for f in fs.listStatus(path)]
+    numbers = sorted(int(n[len(_BATCH) :]) for n in names if n.startswith(_BATCH) and n[len(_BATCH) :].isdigit())
+    return {n: read_note(spark, join_path(output, f"{_BATCH}{n}")) for n in numbers}
