@@ -10,7 +10,7 @@ runs on built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.staging import sent_if_small, staged
@@ -53,6 +53,28 @@ def _windows(words: Column, size: int) -> Column:
     return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
+def _telling_windows(own: DataFrame, least_share: float, in_passage: int) -> DataFrame:
+    """The windows of each item of which every text that holds the item has at least one: ``item_id, window``.
+
+    A text with ``least_share`` of an item's windows lacks too few to miss all of its rarest ones. A text with a passage has
+    ``in_passage`` neighbouring windows, and of any so many the rarest is taken. Rare means in few items.
+    """
+    own = own.join(own.groupBy("window").agg(F.count(F.lit(1)).alias("items")), "window")
+    kind = Window.partitionBy("item_id", "exact")
+    needed = F.ceil(F.count(F.lit(1)).over(kind) * F.lit(least_share) - 1e-9)
+    spare = F.count(F.lit(1)).over(kind) - needed
+    rare = own.withColumn("rare", F.row_number().over(kind.orderBy("items", "item_at")) <= spare + 1)
+
+    places = own.groupBy("item_id", "item_at").agg(F.max("items").alias("items"))
+    ahead = Window.partitionBy("item_id").orderBy("item_at").rowsBetween(0, in_passage - 1)
+    # Of equally rare places the last is taken, as it serves the most passages.
+    rarest = F.min(F.struct("items", (-F.col("item_at")).alias("before"))).over(ahead)
+    places = places.select("item_id", rarest.alias("rarest"), F.count(F.lit(1)).over(ahead).alias("n"))
+    places = places.where(F.col("n") == in_passage).select("item_id", (-F.col("rarest.before")).alias("item_at")).distinct()
+    in_passages = own.join(places, ["item_id", "item_at"])
+    return rare.where("rare").select("item_id", "window").union(in_passages.select("item_id", "window")).distinct()
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, window: int = 5, least_share: float = 0.8, passage: int = 13
 ) -> DataFrame:
@@ -78,6 +100,8 @@ def benchmark_matches(
     exact = items.select("item_id", F.posexplode(_windows(F.col("plain"), window)).alias("item_at", "window"))
     own = own.withColumn("exact", F.lit(False)).union(exact.withColumn("exact", F.lit(True)))
     own = staged(own.distinct(), "benchmark")
+    in_passage = max(1, passage - window + 1)  # windows
+    keys = staged(_telling_windows(own, least_share, in_passage), "benchmark")
 
     words = F.size("plain")
     short = [r[0] for r in items.where((words > 0) & (words < window)).select(words).distinct().collect()]
@@ -88,10 +112,18 @@ def benchmark_matches(
         *(_windows(F.col("plain"), size) for size in (window, *short)),
         F.when(F.col("template") != F.col("plain"), _windows(F.col("template"), window)),
     )
+
+    def placed(texts: DataFrame) -> DataFrame:
+        every = texts.select("doc_id", F.explode(windows).alias("windows"))
+        return every.select("doc_id", F.posexplode("windows").alias("at", "window"))
+
+    # Only pairs that share a telling window are compared in full, so a phrase of many items does not pair a text with all of them.
+    likely = staged(placed(texts).join(sent_if_small(keys, _SMALL), "window").select("doc_id", "item_id").distinct(), "benchmark")
+    sought = staged(likely.join(sent_if_small(own, _SMALL), "item_id"), "benchmark")
+    likely_texts = texts.join(sent_if_small(likely.select("doc_id").distinct(), _SMALL), "doc_id")
     found = (
-        texts.select("doc_id", F.explode(windows).alias("windows"))
-        .select("doc_id", F.posexplode("windows").alias("at", "window"))
-        .join(sent_if_small(own, _SMALL), "window")
+        placed(likely_texts)
+        .join(sent_if_small(sought, _SMALL), ["doc_id", "window"])
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
             F.collect_set(F.when(~F.col("exact"), F.col("item_at"))).alias("places"),
@@ -113,7 +145,6 @@ def benchmark_matches(
         F.sum(F.size("exact")).alias("n_exact"),
         F.max(F.size(F.array_union("places", "exact"))).alias("longest"),
     )
-    in_passage = max(1, passage - window + 1)  # windows
     enough = enough.join(sent_if_small(totals, _SMALL), "item_id").where(
         (share(F.col("n"), F.col("n_exact")) >= least_share) | (F.col("longest") >= in_passage)
     )

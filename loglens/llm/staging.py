@@ -24,12 +24,25 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sent_if_small(df: DataFrame, most: int) -> DataFrame:
-    """Count a table and send it whole to every task of a join if it has at most ``most`` rows.
+def _bytes(df: DataFrame) -> Column:
+    """About how many bytes each row of a table holds."""
+    sizes = {"string": F.octet_length, "binary": F.octet_length}
+    size = F.lit(0)
+    for name, kind in df.dtypes:
+        nested = kind.startswith(("array", "map", "struct"))
+        of = (lambda c: F.octet_length(F.to_json(F.struct(c)))) if nested else sizes.get(kind, lambda c: F.lit(0))
+        size = size + F.lit(16) + F.coalesce(of(F.col(name)), F.lit(0))
+    return size.cast("bigint")
+
+
+def sent_if_small(df: DataFrame, most: int, most_bytes: int = 100_000_000) -> DataFrame:
+    """Measure a table and send it whole to every task of a join if it has at most ``most`` rows and ``most_bytes``.
 
     A larger one is left to Spark, which shuffles both sides. The table is read twice, so it should be a written one.
     """
-    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+    first = df.limit(most + 1).select(_bytes(df).alias("size"))
+    n, size = first.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    return F.broadcast(df) if n <= most and size <= most_bytes else df
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

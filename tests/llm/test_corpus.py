@@ -240,6 +240,48 @@ def test_long_passages_of_benchmark_items_are_found(spark):
     assert found == {0: False, 1: False, 3: True}
 
 
+def test_benchmark_matches_equal_a_search_of_all_pairs(spark):
+    """Plain words only, so that a match is a share of five-word windows or thirteen neighbouring words."""
+    rng = random.Random(12)
+    phrase = "please read all of the following lines with great care and then answer"
+    asked = [f"{phrase} {words(rng, rng.randrange(1, 40))}" for _ in range(150)] + ["short one", phrase]
+    texts = [phrase + " nothing", None, "", "a short one here"]
+    for _ in range(250):
+        part = rng.choice(asked).split()
+        start, drop = rng.randrange(len(part)), rng.randrange(len(part))
+        kept = part[start : start + rng.randrange(8, 40)] if rng.random() < 0.5 else part[:drop] + ["x"] + part[drop + 1 :]
+        texts.append(" ".join([words(rng, 5), *kept, words(rng, 5)]))
+
+    def windows(text, size):
+        part = text.split()
+        return [tuple(part[i : i + size]) for i in range(max(len(part) - size, 0) + 1)]
+
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(asked):
+            size = min(5, len(item.split()))
+            here = set(windows(text or "", size))
+            own = [w in here for w in windows(item, size)]
+            passage = set(windows(text or "", 13)) & {w for w in windows(item, 13) if len(w) == 13}
+            if sum(own) / len(own) >= 0.8 or passage:
+                expected.add((d, i))
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs(spark, texts), items).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_a_phrase_of_many_items_does_not_make_them_all_candidates(spark):
+    rng = random.Random(5)
+    phrase = "choose the best answer to the question below"
+    asked = [(i, f"{phrase} {words(rng, 30)}") for i in range(2000)]
+    items = spark.createDataFrame(asked, "item_id int, text string").select("item_id", F.split("text", " ").alias("plain"))
+    own = items.select("item_id", F.posexplode(decontamination._windows(F.col("plain"), 5)).alias("item_at", "window"))
+    own = own.withColumn("exact", F.lit(True))
+    keys = decontamination._telling_windows(own, 0.8, 9)
+    assert keys.select("item_id").distinct().count() == 2000
+    assert keys.groupBy("window").count().agg(F.max("count")).first()[0] < 20
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     texts = [words(rng, rng.randrange(1, 60)) if i % 9 else None for i in range(900)]
