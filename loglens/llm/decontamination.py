@@ -105,19 +105,18 @@ def benchmark_matches(
 
     words = F.size("plain")
     short = [r[0] for r in items.where((words > 0) & (words < window)).select(words).distinct().collect()]
-    texts = docs.where("doc_id is not null").select(
-        "doc_id", template_words("text").alias("template"), plain_words("text").alias("plain")
-    )
     windows = F.array(
         *(_windows(F.col("plain"), size) for size in (window, *short)),
         F.when(F.col("template") != F.col("plain"), _windows(F.col("template"), window)),
     )
 
     def placed(texts: DataFrame) -> DataFrame:
+        texts = texts.select("doc_id", template_words("text").alias("template"), plain_words("text").alias("plain"))
         every = texts.select("doc_id", F.explode(windows).alias("windows"))
         return every.select("doc_id", F.posexplode("windows").alias("at", "window"))
 
     # Only pairs that share a telling window are compared in full, so a phrase of many items does not pair a text with all of them.
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
     likely = staged(placed(texts).join(sent_if_small(keys, _SMALL), "window").select("doc_id", "item_id").distinct(), "benchmark")
     sought = staged(likely.join(sent_if_small(own, _SMALL), "item_id"), "benchmark")
     likely_texts = texts.join(sent_if_small(likely.select("doc_id").distinct(), _SMALL), "doc_id")
