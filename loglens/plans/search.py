@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ from loglens.sources.tables import read_table
 
 TERMS = ("pool exhausted", "user:4711", "ошибка")
 _RUN = 3
+_BITS = 21  # of a character's code point
 _LINES = "source string, line_no bigint, value string"
 
 
@@ -27,21 +31,47 @@ def _runs(text: str) -> set[str]:
     return {text[i : i + n] for n in range(1, _RUN + 1) for i in range(len(text) - n + 1)}
 
 
+def _different(codes: np.ndarray) -> np.ndarray:
+    """The different numbers, in order."""
+    codes = np.sort(codes)
+    return codes[np.flatnonzero(np.diff(codes, prepend=-1))]
+
+
+def _codes(values: list[str]) -> np.ndarray:
+    """The different runs of three characters in values that line feeds join and end, each as a number.
+
+    So every shorter run of a value begins one of these. Runs across a line feed rule out fewer files, but never one too many.
+    """
+    letters = np.frombuffer(("\n".join(values) + "\n\n").encode("utf-32-le"), "<u4").astype(np.int64)
+    return _different(letters[:-2] << 2 * _BITS | letters[1:-1] << _BITS | letters[2:])
+
+
+def _texts(codes: np.ndarray, n: int) -> list[str]:
+    """Runs of ``n`` characters from their numbers."""
+    letters = np.stack([codes >> _BITS * k & (1 << _BITS) - 1 for k in reversed(range(n))], axis=1)
+    text = letters.astype("<u4").tobytes().decode("utf-32-le")
+    return [text[i : i + n] for i in range(0, len(text), n)]
+
+
 def _runs_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different runs in the lines of each file, which come together."""
-    now, runs = None, set()
+    now, codes = None, []
 
     def found() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([now] * len(runs)), pa.array(sorted(runs))], names=["file", "run"])
+        threes = _different(np.concatenate(codes))
+        runs = [r for n in range(1, _RUN + 1) for r in _texts(_different(threes >> _BITS * (_RUN - n)), n)]
+        return pa.RecordBatch.from_arrays([pa.array([now] * len(runs)), pa.array(runs)], names=["file", "run"])
 
     for batch in batches:
-        for file, value in zip(*(c.to_pylist() for c in batch.columns)):
+        for file, rows in groupby(zip(*(c.to_pylist() for c in batch.columns)), itemgetter(0)):
             if file != now:
-                if runs:
+                if codes:
                     yield found()
-                now, runs = file, set()
-            runs |= _runs(value)
-    if runs:
+                now, codes = file, []
+            codes.append(_codes([value for _, value in rows]))
+            if len(codes) > 16:
+                codes = [_different(np.concatenate(codes))]
+    if codes:
         yield found()
 
 
@@ -55,9 +85,10 @@ def store_lines(spark: SparkSession, lines: DataFrame, store: str) -> None:
     ordered = lines.where("value is not null").select("source", "line_no", "value").orderBy("source", "line_no")
     ordered.write.option("maxRecordsPerFile", 1_000_000).parquet(folder)
     stored = spark.read.schema(_LINES).parquet(folder).select(F.col("_metadata.file_name").alias("file"), "value")
-    runs = stored.mapInArrow(_runs_of_files, "file string, run string").distinct()
-    # Sorted by run, so that a search skips most of the index by its statistics.
-    runs.orderBy("run").write.parquet(join_path(store, "index", batch))
+    # Dealt out by a hash, as finding ranges would read all lines twice. Sorted by run, so that a search skips most pages of the index.
+    # A run is listed once for each task that reads a part of the file.
+    runs = stored.mapInArrow(_runs_of_files, "file string, run string").repartition("run")
+    runs.sortWithinPartitions("run").write.parquet(join_path(store, "index", batch))
     write_note(spark, join_path(store, "batches", batch), "complete")
 
 
@@ -80,7 +111,7 @@ def files_with(spark: SparkSession, store: str, terms: Sequence[str]) -> list[st
     index = spark.read.schema("file string, run string").parquet(*(join_path(store, "index", b) for b in batches))
     index = index.withColumn("batch", F.element_at(F.split("_metadata.file_path", "/"), -2))
     hits = index.where(F.col("run").isin(sorted({run for _, run in wanted}))).join(F.broadcast(needed), "run")
-    hits = hits.groupBy("batch", "file", "term").agg(F.count(F.lit(1)).alias("n")).collect()  # one row per file and term at most
+    hits = hits.groupBy("batch", "file", "term").agg(F.count_distinct("run").alias("n")).collect()  # one row per file and term at most
     return sorted({join_path(store, "lines", r.batch, r.file) for r in hits if r.n == numbers[r.term]})
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from datetime import datetime, timedelta
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import table_dir
 
@@ -126,3 +128,19 @@ def test_search_equals_reading_every_line_and_skips_files(spark, scratch_dir):
     assert len(search.files_with(spark, f"{scratch_dir}/whole", ["wörd"])) == 1
     assert search.search_lines(spark, f"{scratch_dir}/whole", ["wörd"]).first().source == "new.log"
     assert search.search_lines(spark, f"{scratch_dir}/whole", []).count() == search.search_lines(spark, f"{scratch_dir}/none").count() == 0
+
+
+def test_runs_of_files_equal_plain_sets_in_less_time():
+    rng = random.Random(4)
+    letters = "abcdefgh :\x00é\U0001f600ж"
+    values = ["".join(rng.choices(letters, k=rng.choice((0, 1, 2, 120)))) for _ in range(20_000)]
+    files = ["a"] * 9_000 + ["b"] * 11_000
+    names = ["file", "value"]
+    batches = [pa.RecordBatch.from_arrays([pa.array(files[i : i + 4000]), pa.array(values[i : i + 4000])], names=names) for i in range(0, 20_000, 4000)]
+    start = time.process_time()
+    found = {b.column(0)[0].as_py(): b.column(1).to_pylist() for b in search._runs_of_files(iter(batches))}
+    taken = time.process_time() - start
+    start = time.process_time()
+    plain = {f: set().union(*(search._runs(v) for g, v in zip(files, values) if f == g)) for f in "ab"}
+    assert taken < (time.process_time() - start) / 2
+    assert {f: {r for r in runs if "\n" not in r} for f, runs in found.items()} == plain
