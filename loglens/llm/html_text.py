@@ -1,8 +1,8 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Where a page marks its article, only that is read. On other pages every element is hashed with all that it
+Where a page marks articles, only those are read. Every element is hashed with all that it
 holds. Spark counts on how many different pages of a host each hash occurs, and elements that recur on many pages are
-deleted with their text. Elements that say themselves that they are no article
+deleted with their text, unless they belong to the page's longest article. Elements that say themselves that they are no article
 text, such as menus, forms and reader comments, go in either case.
 """
 
@@ -96,12 +96,13 @@ def _marks(tag: str, named: list[tuple[str, list[str]]], in_article: bool) -> fr
 
 
 class _Page:
-    """Reads a page once and keeps its text blocks and, if it marks no article, the hash and blocks of each element."""
+    """Reads a page once and keeps its text blocks and the hash and blocks of each element."""
 
     def __init__(self, text: str) -> None:
         self.blocks: list[str] = []
         self.elements: list[tuple[int, int, int]] = []
         self.frames: list[tuple[int, int]] = []  # blocks of every element that could frame an article
+        self.article: tuple[int, int] | None = None  # blocks of the longest article that the page marks
         self._parts: list[str | None] = []  # None ends a block
         self._sizes: list[int] = []  # letters outside links in each part
         self._marked: list[tuple[int, int, bool]] = []
@@ -188,7 +189,8 @@ class _Page:
                 block.append(part)
             done.append(len(self.blocks))
         if articles:
-            self.elements, self.frames = [], []
+            a, b = max(articles, key=lambda p: left[p[1]] - left[p[0]])
+            self.article = done[a], done[b]
         self.elements = [(h, done[a], done[b]) for h, a, b in self.elements if done[b] > done[a]]
         self.frames = [(done[a], done[b]) for a, b in self.frames]
 
@@ -255,8 +257,8 @@ def _covered(places: list[tuple[int, int]], size: int) -> list[bool]:
 def page_parts(text: str | None) -> tuple[int, list[str], list[tuple[int, int, int]]]:
     """A page's hash, its text blocks, and the elements that could be a site's template.
 
-    An element is (hash, first block, end). A page that marks its article has none. On others the article is the innermost
-    element with over half of the page's text, and elements in it are left out, as copies of an article recur too. So are
+    An element is (hash, first block, end). The article is the longest one that the page marks, or else the innermost
+    element with over half of the page's text. Elements in it or around it are left out, as copies of an article recur too. So are
     those with over half of the text.
     """
     page = _Page(text or "")
@@ -268,8 +270,8 @@ def page_parts(text: str | None) -> tuple[int, list[str], list[tuple[int, int, i
         return 2 * (before[end] - before[first]) > before[-1]
 
     # Elements end from the inside out, so the first one is the innermost.
-    first, end = next((f for f in page.frames if most(*f)), (0, 0))
-    elements = [e for e in page.elements if not most(*e[1:]) and not first <= e[1] < end]
+    first, end = page.article or next((f for f in page.frames if most(*f)), (0, 0))
+    elements = [e for e in page.elements if not most(*e[1:]) and (e[2] <= first or end <= e[1])]
     return page.digest, page.blocks, elements
 
 
@@ -285,9 +287,9 @@ def main_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.5)
     """The article text of every page.
 
     Character references are decoded, each run of white space inside a block becomes one space, and blocks are joined
-    by one space in page order. If a page marks an article, or else a main part, only what is inside counts. On other pages,
-    elements that occur on at least ``least_pages`` different pages of a host, and on at least ``least_share`` of its
-    different pages, are deleted; equal pages count once. Returns one row per input row: page_id, url and text, empty if
+    by one space in page order. If a page marks articles, or else a main part, only what is inside counts. Of that,
+    elements outside the longest article that occur on at least ``least_pages`` different pages of a host, and on at least
+    ``least_share`` of its different pages, are deleted, such as a teaser on every page; equal pages count once. Returns one row per input row: page_id, url and text, empty if
     nothing is left. Null html is empty; a page whose url names no host keeps all but what marks itself as no
     article; other columns are ignored.
 

@@ -440,3 +440,12 @@ def test_archives_are_written_without_copies_of_the_payload(scratch_dir):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < size // 16
+
+
+def test_marked_articles_that_recur_on_a_host_are_no_main_text(spark):
+    """Made-up pages that mark their post and a teaser as articles; all posts end in the same heading."""
+    teaser = "<article><h2>Join us</h2><p>Read all about honey every week.</p></article>"
+    posts = [f"Post {i} tells what the bees of hive {i} did in spring, and why." for i in range(8)]
+    rows = [(i, "http://a.example/", f"<body><article><p>{t}</p><h2>References</h2></article>{teaser}</body>") for i, t in enumerate(posts)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"{t} References" for i, t in enumerate(posts)}
