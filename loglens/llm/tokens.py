@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from loglens.llm import files
+from loglens.llm.caches import held
 from loglens.llm.rans import Decoder, Table, encode
 from loglens.llm.staging import running_totals, spread, staged
 from loglens.sources.storage import join_path
@@ -100,10 +101,9 @@ class WordTokenizer:
         return self._line.join(lines)
 
 
-@lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of this process, so that later tasks know the words of earlier ones."""
-    return WordTokenizer(path)
+    return held(("tokenizer", path), lambda: WordTokenizer(path))
 
 
 def _file_bytes(docs: list[tuple[int | None, bytes]]) -> tuple[list[bytes], list[tuple[int, int]]]:

@@ -12,13 +12,13 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.llm.caches import held
 from loglens.llm.staging import staged, unused_names
 
 _MARKS = string.punctuation + "“”„«»‘’‚‹›…"
@@ -99,10 +99,9 @@ class _Words(dict):
         return kind
 
 
-@lru_cache(maxsize=1)
 def _known_words(lexicon: tuple[str, ...]) -> _Words:
     """The words of this process, so that later tasks know those of earlier ones."""
-    return _Words(LexiconAutomaton(lexicon))
+    return held(("toxicity", lexicon), lambda: _Words(LexiconAutomaton(lexicon)))
 
 
 def _quoted(words: list[str], at: int, window: int) -> bool:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import random
 import re
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
-from loglens.llm import quality, resampling, trie
+from loglens.llm import quality, resampling, tokens, toxicity, trie
+from loglens.llm.queries import tokenizer_file
 
 TURNS = "conv_id bigint, turn int, role string, text string, node string, depth int"  # the last two clash with names used inside
 
@@ -128,3 +131,11 @@ def test_rules_follow_tree_paths():
     rules = [r.conditions for r in quality.tree_rules(trees, ["words"])]
     low, high = ("words", "<=", 3.5), ("words", ">", 3.5)
     assert rules == [(low,), (("words", "<=", 1.5),), (low, ("words", ">", 1.5)), (high,)]
+
+
+def test_a_process_holds_the_words_of_one_job():
+    words = weakref.ref(toxicity._known_words(("abc",)))
+    assert words() is toxicity._known_words(("abc",))
+    tokens.word_tokenizer(tokenizer_file())
+    gc.collect()
+    assert words() is None
