@@ -27,9 +27,10 @@ HEADER_REGEX = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}[.,][0-9]{3} "
 DEFAULT_CHUNK_LINES = 65536
 
 
-def _with_event_start(lines: DataFrame, chunk_lines: int, **columns: Column) -> DataFrame:
+def _with_event_start(lines: DataFrame, chunk_lines: int, first: dict[str, Column], **columns: Column) -> DataFrame:
     """Each line once, with ``event_start``, the number of the header it belongs to, and ``columns`` of the line.
 
+    For each name in ``first``, the number of the file's first line that meets the condition is added; null if none does.
     Only these columns are shuffled, not the whole line.
     """
     if chunk_lines < 1:
@@ -43,48 +44,62 @@ def _with_event_start(lines: DataFrame, chunk_lines: int, **columns: Column) ->
     within = Window.partitionBy("source", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("header_here", F.max("header_no").over(within))
 
-    earlier = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # Copies do not change a maximum, so this reads the lines as they are and shuffles no text.
+    file = Window.partitionBy("source").orderBy("chunk")
+    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Copies do not change a maximum or minimum, so this reads the lines as they are and shuffles no text.
     carried = (
         lines.withColumns(marks)
         .groupBy("source", "chunk")
-        .agg(F.max("header_no").alias("chunk_last_header"))
-        .withColumn("carried_header", F.max("chunk_last_header").over(earlier))
-        .select("source", "chunk", "carried_header")
+        .agg(
+            F.max("header_no").alias("chunk_last_header"),
+            *(F.min(F.when(condition, F.col("line_no"))).alias(name) for name, condition in first.items()),
+        )
+        .select(
+            "source",
+            "chunk",
+            F.max("chunk_last_header").over(earlier).alias("carried_header"),
+            *(F.min(name).over(whole).alias(name) for name in first),
+        )
     )
     return d.join(carried, ["source", "chunk"]).withColumn(
         "event_start", F.coalesce(F.col("header_here"), F.col("carried_header"))
     )
 
 
-def event_heads(lines: DataFrame, pattern: str = PATTERN, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def event_heads(
+    lines: DataFrame, pattern: str = PATTERN, chunk_lines: int = DEFAULT_CHUNK_LINES, **first: Column
+) -> DataFrame:
     """The events of ``assemble_events`` without their text: ``source, first_line_no, level, header, matching``.
 
     ``header`` is the clock time that the event begins with, up to the space after it, and null without a header. ``matching`` tells
-    whether ``pattern`` occurs in one of the event's lines.
+    whether ``pattern`` occurs in one of the event's lines. ``first`` is as in ``assemble_events``.
     """
     is_header = F.col("value").rlike(HEADER_REGEX)
     placed = _with_event_start(
         lines,
         chunk_lines,
+        first,
         header=F.when(is_header, F.substring("value", 1, 13)),
         level=F.when(is_header, L.level_of(L.head_tokens(L.clean_line(F.col("value"))))),
         matching=L.matches(F.col("value"), pattern),
     )
     return placed.groupBy("source", "event_start").agg(
         F.min("line_no").alias("first_line_no"),
-        *(F.max(name).alias(name) for name in ("level", "header", "matching")),
+        *(F.max(name).alias(name) for name in ("level", "header", "matching", *first)),
     ).drop("event_start")
 
 
-def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, **first: Column) -> DataFrame:
     """One row per logging call: ``source, first_line_no, last_line_no, n_lines, level, text``.
 
     Re-delivered copies are dropped first. Lines before a file's first header
     form one event without a header (null level). ``text`` joins the lines,
     each without one final carriage return, with newlines in line order.
+
+    For each name in ``first``, a column with the number of the file's first line that meets the condition is added.
     """
-    placed = _with_event_start(lines, chunk_lines, value=F.col("value"))
+    placed = _with_event_start(lines, chunk_lines, first, value=F.col("value"))
     line = L.clean_line(F.col("value"))
     tok = L.head_tokens(line)
     text_line = L.without_final_cr(F.col("value"))
@@ -97,6 +112,7 @@ def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
             F.count(F.lit(1)).alias("n_lines"),
             F.max(F.when(is_header, L.level_of(tok))).alias("level"),
             F.array_sort(F.collect_list(F.struct(F.col("line_no"), text_line.alias("t")))).alias("parts"),
+            *(F.max(name).alias(name) for name in first),
         )
         .select(
             "source",
@@ -105,5 +121,6 @@ def assemble_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
             "n_lines",
             "level",
             F.array_join(F.transform("parts", lambda p: p["t"]), "\n").alias("text"),
+            *first,
         )
     )

@@ -24,12 +24,17 @@ def header_seconds(text: Column) -> Column:
     return F.when((hour < 24) & (minute < 60) & (second < 60), hour * 3600 + minute * 60 + second)
 
 
-def _with_time(events: DataFrame, lines: DataFrame, header: str) -> DataFrame:
-    """Add ``ts``, from the date in the file's name and the clock time that the column ``header`` begins with."""
-    # Read from the lines themselves, as copies do not change a minimum and no text is shuffled.
-    early = F.when(header_seconds(F.col("value")) < _LATE, F.col("line_no"))
-    opening = lines.groupBy("source").agg(F.min(early).alias("day_from"))
-    events = with_log_date(events).join(opening, "source", "left").withColumn("seconds", header_seconds(F.col(header)))
+def _is_early() -> Column:
+    """Whether a line is timed early enough to be of the day in the file's name; the first such line begins that day."""
+    return header_seconds(F.col("value")) < _LATE
+
+
+def _with_time(events: DataFrame, header: str) -> DataFrame:
+    """Add ``ts``, from the date in the file's name and the clock time that the column ``header`` begins with.
+
+    Events before the line ``day_from`` are of the day before.
+    """
+    events = with_log_date(events).withColumn("seconds", header_seconds(F.col(header)))
     day_before = F.coalesce((F.col("first_line_no") < F.col("day_from")).cast("int"), F.lit(0))
     date = F.date_sub("log_date", day_before).cast("timestamp_ntz")
     time = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("seconds").cast("decimal(18,6)"))
@@ -41,7 +46,7 @@ def timed_events(lines: DataFrame) -> DataFrame:
 
     The date comes from the file's name; ts is null for events without a time.
     """
-    events = _with_time(assemble_events(lines), lines, "text")
+    events = _with_time(assemble_events(lines, day_from=_is_early()), "text")
     return events.select("ts", "source", "first_line_no", "n_lines", "level", "text")
 
 
@@ -50,7 +55,8 @@ def timed_heads(lines: DataFrame, pattern: str = PATTERN) -> DataFrame:
 
     ``matching`` tells whether ``pattern`` occurs in one of the event's lines.
     """
-    return _with_time(event_heads(lines, pattern), lines, "header").select("ts", "source", "level", "matching")
+    events = _with_time(event_heads(lines, pattern, day_from=_is_early()), "header")
+    return events.select("ts", "source", "level", "matching")
 
 
 def merged_timeline(lines: DataFrame) -> DataFrame:

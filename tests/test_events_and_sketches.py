@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from loglens.operators import approx as A
 from loglens.operators import quality as Q
 from loglens.operators import reports as R
-from loglens.operators.multiline import HEADER_REGEX, assemble_events
-from loglens.operators.timeline import merged_timeline
+from loglens.operators.multiline import HEADER_REGEX, assemble_events, event_heads
 from loglens.operators.parse import accepted_lines, parse_logs, with_message_length
+from loglens.operators.timeline import merged_timeline, timed_events, timed_heads
+from loglens.sources.tables import read_table
 
 _HEADER = re.compile(HEADER_REGEX)
 
@@ -64,6 +65,29 @@ def test_multiline_events_on_odd_table(spark):
     assert got == brute_force_events(df.toPandas())
 
 
+def test_events_leave_out_lines_without_file_or_number_and_count_lines_without_text(spark):
+    file = "/srv/logs/h1/svc.2024-03-04.0.log"
+    rows = [  # made-up lines
+        (file, 1, "12:00:00.000 [t] INFO a"),
+        (file, 1, "12:00:00.000 [t] INFO a"),
+        (file, 2, None),
+        (file, 3, "more"),
+        (file, None, "11:00:00.000 [t] INFO b"),
+        (None, 1, "11:00:00.000 [t] INFO c"),
+        (None, None, None),
+        ("no date", 5, None),
+    ]
+    lines = spark.createDataFrame(rows, "source string, line_no bigint, value string")
+    text = "12:00:00.000 [t] INFO a\nmore"
+    for n in (1, 2, 64):
+        assert {tuple(r) for r in assemble_events(lines, n).collect()} == {(file, 1, 3, 3, "INFO", text), ("no date", 5, 5, 1, None, "")}
+    assert [tuple(r) for r in merged_timeline(lines).orderBy("position").collect()] == [
+        (1, datetime(2024, 3, 4, 12), file, 1, 3, "INFO", text),
+        (2, None, "no date", 5, 1, None, ""),
+    ]
+    assert assemble_events(lines.limit(0)).count() == merged_timeline(lines.limit(0)).count() == 0
+
+
 def brute_force_timeline(pdf: pd.DataFrame) -> list:
     out, opening = [], {}
     for source, first, _, n, level, text in sorted(brute_force_events(pdf), key=lambda e: e[:2]):
@@ -93,6 +117,13 @@ def test_timeline_orders_the_events_of_all_files(spark):
         assert got == brute_force_timeline(lines.toPandas())
 
 
+def test_times_of_events_need_no_scan_of_their_own(spark):
+    lines = read_table(spark, table_dir("sf0.001"), "log_lines")
+    for timed, events in ((timed_events(lines), assemble_events(lines)), (timed_heads(lines), event_heads(lines))):
+        scans, without_time = (df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") for df in (timed, events))
+        assert scans == without_time
+
+
 def test_layout_check_against_brute_force(spark):
     root = table_dir("odd")
     lines = spark.read.parquet(root + "/log_lines.parquet")
