assemble_multiline_events: deal lines out by part of a file once

Symptom: Putting events together shuffled the text of every line three times: to remove copies, to look for the header above it, and to join the lines of an event.
Evidence: On 2.0 million lines (0.09 GB), 534 MB were written to shuffles and 534 MB read. The first two shuffles, of 171 and 156 MB, fed steps that can work on the same layout.
Fix: Lines are dealt out by file and range of line numbers first. Copies have the same number, so they meet there, and the header is looked up in the same place. One file still spreads over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 419 s, shuffle 5.53 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 271 MB; at 6 GB of input CPU 2404 -> 1856 s, shuffle 33.61 -> 22.23 GB, spill 0.00 -> 0.00 GB, read 10.49 -> 10.49 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 520 -> 444 s, shuffle 5.53 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 271 MB.

@@ -40,7 +40,8 @@ def _with_event_start(lines: DataFrame, chunk_lines: int, first: dict[str, Colum
         "header_no": F.when(F.col("value").rlike(HEADER_REGEX), F.col("line_no")),
     }
     narrow = lines.withColumns(marks).select("source", "line_no", *marks, *(c.alias(name) for name, c in columns.items()))
-    d = dedupe_lines(narrow, ["source", "line_no"])
+    # Dealt out by chunk once: copies are removed and headers looked up where the lines then lie.
+    d = dedupe_lines(narrow.repartition("source", "chunk"), ["source", "chunk", "line_no"])
     within = Window.partitionBy("source", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("header_here", F.max("header_no").over(within))
 

@@ -117,6 +117,14 @@ def test_timeline_orders_the_events_of_all_files(spark):
         assert got == brute_force_timeline(lines.toPandas())
 
 
+def test_lines_are_dealt_out_once_before_their_events_are_put_together(spark):
+    lines = read_table(spark, table_dir("sf0.001"), "log_lines")
+    plan = assemble_events(lines)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\((source.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+    # Those of the texts come first, the others are for the table with a row per chunk.
+    assert dealt[:2] == ["source, event_start", "source, chunk"] and "source, line_no" not in dealt
+
+
 def test_times_of_events_need_no_scan_of_their_own(spark):
     lines = read_table(spark, table_dir("sf0.001"), "log_lines")
     for timed, events in ((timed_events(lines), assemble_events(lines)), (timed_heads(lines), event_heads(lines))):
