@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.sources.storage import join_path, path_exists, run_folder, write_note
@@ -100,6 +101,16 @@ def _batches(spark: SparkSession, store: str) -> list[str]:
     return sorted(r[0] for r in notes.collect() if "." not in r[0])
 
 
+def _one_of(spark: SparkSession, runs: Sequence[str]) -> Column:
+    """Whether a row of the index is for one of these runs, which come sorted.
+
+    Parquet looks for single values in lists up to a set length. Of a longer one it takes the least and greatest, and would read
+    all pages between them. Very many runs make longer lists, as conditions cannot be nested without end.
+    """
+    n = max(1, int(spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")), len(runs) // 100)
+    return reduce(or_, (F.col("run").isin(runs[i : i + n]) for i in range(0, len(runs), n)), F.lit(False))
+
+
 def files_with(spark: SparkSession, store: str, terms: Sequence[str]) -> list[str]:
     """The stored files that may hold one of the terms: those that hold all runs of it."""
     wanted = [(term, run) for term in terms for run in _runs(term) if len(run) == min(_RUN, len(term))]
@@ -110,7 +121,7 @@ def files_with(spark: SparkSession, store: str, terms: Sequence[str]) -> list[st
         return []
     index = spark.read.schema("file string, run string").parquet(*(join_path(store, "index", b) for b in batches))
     index = index.withColumn("batch", F.element_at(F.split("_metadata.file_path", "/"), -2))
-    hits = index.where(F.col("run").isin(sorted({run for _, run in wanted}))).join(F.broadcast(needed), "run")
+    hits = index.where(_one_of(spark, sorted({run for _, run in wanted}))).join(F.broadcast(needed), "run")
     hits = hits.groupBy("batch", "file", "term").agg(F.count_distinct("run").alias("n")).collect()  # one row per file and term at most
     return sorted({join_path(store, "lines", r.batch, r.file) for r in hits if r.n == numbers[r.term]})
 

@@ -130,6 +130,19 @@ def test_search_equals_reading_every_line_and_skips_files(spark, scratch_dir):
     assert search.search_lines(spark, f"{scratch_dir}/whole", []).count() == search.search_lines(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_index_is_read_only_around_the_runs_of_a_term(spark, scratch_dir):
+    runs = spark.range(0, 200_000, 1, 1).selectExpr("lpad(string(id), 6, '0') AS run")
+    runs.write.parquet(f"{scratch_dir}/runs")
+    wanted = [f"{i:06d}" for i in (*range(30), 199_999)]
+    found = spark.read.parquet(f"{scratch_dir}/runs").where(search._one_of(spark, wanted))
+    assert sorted(r.run for r in found.collect()) == wanted
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+    table = spark.read.parquet(f"{scratch_dir}/runs")
+    for n in (0, 1, 30_000):
+        assert table.where(search._one_of(spark, [f"{i:06d}" for i in range(n)])).count() == n
+
+
 def test_runs_of_files_equal_plain_sets_in_less_time():
     rng = random.Random(4)
     letters = "abcdefgh :\x00é\U0001f600ж"
